@@ -11,11 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pluvia.operators import decode, measures, rollups
+from pluvia import session
+from pluvia.operators import decode, measures, requests, rollups
+from pluvia.plans import export, refresh, reports, star
 from pluvia.plans import fact as fact_plans
 from pluvia.plans import orders as order_plans
-from pluvia.plans import reports, star
 from pluvia.sources.tables import load_sources
 
 
@@ -195,3 +197,76 @@ city_day_sales_weather = _report(reports.city_day_sales_weather)
 rain_delay_correlation = _report(reports.rain_delay_correlation)
 rain_revenue_correlation_by_category = _report(reports.rain_revenue_correlation_by_category)
 delivery_delay_quantiles_approx = _report(reports.delivery_delay_quantiles_approx)
+
+
+# --- request tables -----------------------------------------------------------------
+
+
+def geocode_requests(spark: SparkSession, base_dir: str, cap: int | None = None) -> DataFrame:
+    """Cities of delivered orders with no landed geocoder response yet, with query text."""
+    src = load_sources(spark, base_dir)
+    cities = requests.order_cities(src.shop_orders, src.customers)
+    cached = src.geocode_responses.select(F.col("city").alias("customer_city"))
+    return requests.geocode_requests(cities, cached, cap)
+
+
+def weather_requests(spark: SparkSession, base_dir: str, cap: int | None = None) -> DataFrame:
+    """Geocoded cities of delivered orders still lacking usable daily weather."""
+    src = load_sources(spark, base_dir)
+    geocoded = refresh.geocoded_order_cities(src, fact_plans.coordinates(src))
+    cached = decode.usable_daily_cities(src.weather_responses, "customer_city")
+    return requests.weather_requests(geocoded, cached, order_plans.purchase_date_bounds(src), cap)
+
+
+def observation_requests(spark: SparkSession, base_dir: str, zone: str = "America/Sao_Paulo") -> DataFrame:
+    """One-hour observation windows at the purchase time of geocoded delivered orders."""
+    src = load_sources(spark, base_dir)
+    orders = rollups.delivered_orders(src.shop_orders).select("customer_id", "order_purchase_timestamp")
+    placed = orders.join(src.customers.select("customer_id", "customer_city"), "customer_id", "left")
+    located = placed.join(fact_plans.coordinates(src), "customer_city", "left")
+    return requests.observation_requests(located, zone)
+
+
+# --- cache refresh and export (write under the session's checkpoint folder) ---------
+
+
+def _layout(spark: SparkSession, job: str) -> refresh.CacheLayout:
+    return refresh.CacheLayout(session.run_dir(spark, job))
+
+
+def geocode_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh a coordinate cache from the landed geocoder responses."""
+    src = load_sources(spark, base_dir)
+    return refresh.geocode_refresh(spark, src, _layout(spark, "geocode_refresh"))
+
+
+def weather_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh a daily weather cache for the geocoded cities of delivered orders."""
+    src = load_sources(spark, base_dir)
+    return refresh.weather_refresh(spark, src, _layout(spark, "weather_refresh"), fact_plans.coordinates(src))
+
+
+def enrichment_resume(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
+    """A refresh stopped at ``cutoff`` and resumed; returns the final coordinate cache.
+
+    Without a cutoff the stop is placed at the median fetch time of the
+    landed geocoder responses (one aggregate value read on the driver).
+    """
+    src = load_sources(spark, base_dir)
+    if cutoff is None:
+        cutoff = src.geocode_responses.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    return refresh.enrichment_resume(spark, src, _layout(spark, "enrichment_resume"), cutoff)
+
+
+def star_schema_csv_export(spark: SparkSession, base_dir: str, exported_at: str | None = None) -> DataFrame:
+    """Write the star schema as CSV plus the JSON summary; returns rows written per table."""
+    exported_at = exported_at or dt.datetime.now().isoformat()
+    out = session.run_dir(spark, "star_schema_csv_export")
+    return export.star_schema_csv_export(spark, _fact(spark, base_dir), out, exported_at).counts
+
+
+def full_refresh_run(spark: SparkSession, base_dir: str, exported_at: str | None = None) -> DataFrame:
+    """Refresh both caches, build the fact, export the star schema; returns the summary."""
+    exported_at = exported_at or dt.datetime.now().isoformat()
+    src = load_sources(spark, base_dir)
+    return refresh.full_refresh_run(spark, src, _layout(spark, "full_refresh_run"), exported_at)

@@ -60,6 +60,11 @@ def _usable_daily(responses: DataFrame) -> DataFrame:
     )
 
 
+def usable_daily_cities(responses: DataFrame, city_col: str = "city") -> DataFrame:
+    """Cities holding at least one usable daily-archive response."""
+    return _usable_daily(responses).select(F.col("city").alias(city_col)).distinct()
+
+
 def daily_weather_decode(responses: DataFrame, city_col: str = "city") -> DataFrame:
     """One weather row per city and day from landed daily-archive responses.
 
