@@ -9,6 +9,7 @@ inside the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from pluvia.operators import decode, measures, requests, rollups
 from pluvia.plans import export, refresh, reports, star
 from pluvia.plans import fact as fact_plans
 from pluvia.plans import orders as order_plans
+from pluvia.sources import schemas
 from pluvia.sources.tables import load_sources
+from pluvia.streaming import streams
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -270,3 +273,47 @@ def full_refresh_run(spark: SparkSession, base_dir: str, exported_at: str | None
     exported_at = exported_at or dt.datetime.now().isoformat()
     src = load_sources(spark, base_dir)
     return refresh.full_refresh_run(spark, src, _layout(spark, "full_refresh_run"), exported_at)
+
+
+# --- streams (read the landed table as a stream, return the view once caught up) ---
+
+
+def _stream_paths(spark: SparkSession, job: str) -> streams.StreamPaths:
+    return streams.StreamPaths(session.run_dir(spark, job))
+
+
+def stream_geocode_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode geocoder responses as they land; returns the coordinate cache once caught up."""
+    paths = _stream_paths(spark, "stream_geocode_cache")
+    landed = streams.read_landing(spark, base_dir, schemas.GEOCODE_RESPONSES, "geocode_responses.parquet")
+    streams.run_until_caught_up(streams.start_geocode_cache(landed, paths))
+    return streams.geocode_cache_view(spark, paths)
+
+
+def stream_weather_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode archive responses as they land; returns the daily weather cache once caught up."""
+    paths = _stream_paths(spark, "stream_weather_cache")
+    landed = streams.read_landing(spark, base_dir, schemas.WEATHER_RESPONSES, "weather_responses.parquet")
+    streams.run_until_caught_up(streams.start_weather_cache(landed, paths))
+    return streams.weather_cache_view(spark, paths)
+
+
+def stream_order_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append enriched fact rows as order rows land; returns the fact once caught up."""
+    paths = _stream_paths(spark, "stream_order_fact")
+    src = load_sources(spark, base_dir)
+    children = streams.order_children(spark, src, os.path.join(paths.root, "children"))
+    coords, weather = streams.materialized_lookups(spark, src, paths.root)
+    landed = streams.read_landing(spark, base_dir, schemas.SHOP_ORDERS, "shop_orders.parquet")
+    streams.run_until_caught_up(streams.start_order_fact(landed, children, src, coords, weather, paths))
+    return streams.order_fact_view(spark, paths)
+
+
+def stream_city_day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running orders and revenue per city and day as order rows land."""
+    paths = _stream_paths(spark, "stream_city_day_revenue")
+    src = load_sources(spark, base_dir)
+    children = streams.order_children(spark, src, os.path.join(paths.root, "children"))
+    landed = streams.read_landing(spark, base_dir, schemas.SHOP_ORDERS, "shop_orders.parquet")
+    streams.run_until_caught_up(streams.start_city_day_revenue(landed, children, src, paths))
+    return streams.city_day_revenue_view(spark, paths)
