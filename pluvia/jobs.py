@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pluvia import session
 from pluvia.operators import decode, measures, requests, rollups
-from pluvia.plans import export, refresh, reports, star
+from pluvia.plans import export, forecast, refresh, reports, star
 from pluvia.plans import fact as fact_plans
 from pluvia.plans import orders as order_plans
 from pluvia.sources import schemas
@@ -317,3 +317,8 @@ def stream_city_day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = streams.read_landing(spark, base_dir, schemas.SHOP_ORDERS, "shop_orders.parquet")
     streams.run_until_caught_up(streams.start_city_day_revenue(landed, children, src, paths))
     return streams.city_day_revenue_view(spark, paths)
+
+
+def sales_weather_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily orders and revenue per region forecast from the day's weather (last 90 days held out)."""
+    return forecast.sales_weather_forecast(_fact(spark, base_dir))

@@ -76,9 +76,9 @@ def write_coord_cache_file(spark: SparkSession, coords: DataFrame, path: str) ->
 
     Each entry is rendered as one ``"city": {...}`` line by the executors.
     The object is assembled as a text file whose first line opens it and last
-    line closes it; the entries stream through the single writer task in
-    order, without being gathered into one value.  One entry (the smallest
-    city) carries no leading comma and is placed first.
+    line closes it; the entries stream through the single writer task,
+    without being gathered into one value.  One entry (the smallest city)
+    carries no leading comma and is placed right after the opening line.
     """
     key = F.to_json(F.array(F.col("city"))).substr(F.lit(2), F.length(F.to_json(F.array(F.col("city")))) - 2)
     value = F.when(F.col("lat").isNull(), F.lit("null")).otherwise(
@@ -91,14 +91,15 @@ def write_coord_cache_file(spark: SparkSession, coords: DataFrame, path: str) ->
     marked = rendered.withColumn("_k", F.lit(1)).join(F.broadcast(first.withColumn("_k", F.lit(1))), "_k").select(
         (F.col("city") == F.col("first_city")).alias("is_first"), "value"
     )
-    opening = spark.createDataFrame([("{",)], "value string")
-    closing = spark.createDataFrame([("}",)], "value string")
-    lines = (
-        opening.unionByName(marked.filter("is_first").select("value"))
-        .unionByName(marked.filter(~F.col("is_first")).select(F.concat(F.lit(","), F.col("value")).alias("value")))
-        .unionByName(closing)
+    opening = spark.createDataFrame([(0, "{")], "k int, value string")
+    closing = spark.createDataFrame([(3, "}")], "k int, value string")
+    entries = marked.select(
+        F.when(F.col("is_first"), F.lit(1)).otherwise(F.lit(2)).alias("k"),
+        F.when(F.col("is_first"), F.col("value")).otherwise(F.concat(F.lit(","), F.col("value"))).alias("value"),
     )
-    lines.coalesce(1).write.text(path)
+    lines = opening.unionByName(entries).unionByName(closing)
+    # One file needs one writer; the sort inside that task spills to disk if needed.
+    lines.repartition(1).sortWithinPartitions("k").select("value").write.text(path)
 
 
 # --- daily weather cache -------------------------------------------------------------
@@ -116,3 +117,14 @@ def append_weather_cache(spark: SparkSession, path: str, days: DataFrame) -> Non
     cached = read_weather_cache(spark, path).select("customer_city").distinct()
     new = days.select(*schemas.WEATHER_CACHE.fieldNames()).join(cached, "customer_city", "left_anti")
     new.repartition("customer_city").write.mode("append").partitionBy("customer_city").parquet(path)
+
+
+def import_coord_cache_file(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Load a one-object cache file, write it back in that form, and return it re-read.
+
+    Failed lookups stay ``null``; reading the written file gives the same
+    (city, lat, lon) rows as the input file.
+    """
+    loaded = read_coord_cache_file(spark, path)
+    write_coord_cache_file(spark, loaded, out_path)
+    return read_coord_cache_file(spark, out_path)
