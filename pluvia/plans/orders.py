@@ -22,27 +22,67 @@ FEATURE_COLUMNS = [
 ]
 
 
+_ORDER_FIELDS = [
+    ("customer_id", "string"),
+    ("order_purchase_timestamp", "timestamp_ntz"),
+    ("order_delivered_customer_date", "timestamp_ntz"),
+    ("order_estimated_delivery_date", "timestamp_ntz"),
+]
+_CHILD_FIELDS = [
+    ("order_item_id", "bigint"), ("price", "double"), ("freight_value", "double"), ("category", "string"),
+    ("payment_value", "double"), ("payment_installments", "bigint"), ("payment_type", "string"),
+    ("review_score", "bigint"),
+]
+
+
+def _tagged(df: DataFrame, kind: str, present: list[str]) -> DataFrame:
+    """Rows of one input in the common layout: ``order_id``, a kind tag, and every field (NULL if absent)."""
+    cols = [F.col("order_id"), F.lit(kind).alias("kind")]
+    for name, dtype in _ORDER_FIELDS + _CHILD_FIELDS:
+        cols.append((F.col(name) if name in present else F.lit(None)).cast(dtype).alias(name))
+    return df.select(*cols)
+
+
 def order_base(src: Sources) -> DataFrame:
     """Delivered orders, each once, with roll-ups and customer place.
 
-    Keeps the order timestamps for the feature step.  The four roll-ups are
-    joined on ``order_id`` first: the deduplicated orders and every roll-up
-    are hash-partitioned on that key, so these joins need no extra exchange.
-    The customer join follows; ``customer_id`` is unique per customer row.
+    Orders, their lines (with the English category), payments and reviews
+    are stacked into one tall table and aggregated by ``order_id`` in a
+    single pass: one partial aggregation per task and one shuffle, instead of
+    five aggregations and four joins.  Each aggregate only sees the rows of
+    its own input because the other inputs carry NULL in that field.  Orders
+    are kept when they have a delivered order row; copies of an order row
+    are identical, so ``max`` reads any of them.  Keeps the order timestamps
+    for the feature step; the customer join follows (``customer_id`` is
+    unique per customer row).
     """
-    orders = rollups.delivered_orders(src.shop_orders).select(
-        "order_id", "customer_id", "order_purchase_timestamp",
-        "order_delivered_customer_date", "order_estimated_delivery_date",
+    orders = src.shop_orders.filter(F.col("order_status") == "delivered")
+    lines = src.order_items.select("order_id", "order_item_id", "product_id", "price", "freight_value").join(
+        rollups.product_categories(src.products, src.category_names), "product_id", "left"
+    )
+    stacked = (
+        _tagged(orders, "o", [n for n, _ in _ORDER_FIELDS])
+        .unionByName(_tagged(lines, "i", ["order_item_id", "price", "freight_value", "category"]))
+        .unionByName(_tagged(src.order_payments, "p", ["payment_value", "payment_installments", "payment_type"]))
+        .unionByName(_tagged(src.order_reviews, "r", ["review_score"]))
     )
-    items = src.order_items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
-    joined = (
-        orders.join(rollups.revenue_per_order(items), "order_id", "left")
-        .join(rollups.main_category_per_order(items, src.products, src.category_names), "order_id", "left")
-        .join(rollups.payments_per_order(src.order_payments), "order_id", "left")
-        .join(rollups.reviews_per_order(src.order_reviews).drop("review_rows"), "order_id", "left")
+    line_count = F.count(F.when(F.col("kind") == "i", F.lit(1)))
+    has_lines = line_count > 0
+    grain = stacked.groupBy("order_id").agg(
+        F.count(F.when(F.col("kind") == "o", F.lit(1))).alias("_order_rows"),
+        *[F.max(n).alias(n) for n, _ in _ORDER_FIELDS],
+        F.when(has_lines, F.coalesce(F.sum("price"), F.lit(0.0))).alias("order_revenue"),
+        F.when(has_lines, F.coalesce(F.sum("freight_value"), F.lit(0.0))).alias("order_freight"),
+        F.when(has_lines, F.count("order_item_id")).alias("items_count"),
+        F.when(has_lines, F.coalesce(F.mode("category", True), F.lit("unknown"))).alias("main_category"),
+        F.sum("payment_value").alias("total_payment"),
+        F.max("payment_installments").alias("installments"),
+        F.mode("payment_type", True).alias("payment_type"),
+        F.avg("review_score").alias("review_score"),
     )
+    delivered = grain.filter(F.col("_order_rows") > 0).drop("_order_rows")
     customers = src.customers.select("customer_id", "customer_city", "customer_state")
-    return joined.join(customers, "customer_id", "left")
+    return delivered.join(customers, "customer_id", "left")
 
 
 def with_features(orders: DataFrame) -> DataFrame:
