@@ -113,7 +113,12 @@ def dim_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def star_wide_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = _fact(spark, base_dir)
+    """The fact related to its four dimensions, one wide row per order.
+
+    The fact feeds the join and two of the dimensions, so it is computed
+    once and checkpointed to the shared folder instead of three times.
+    """
+    f = session.cut_lineage(_fact(spark, base_dir))
     return star.star_wide_join(f, star.dim_date(spark), star.dim_geography(f), star.dim_category(f), star.dim_weather(spark))
 
 

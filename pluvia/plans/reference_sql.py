@@ -178,6 +178,25 @@ OVER_FACT: dict[str, str] = {
         FROM fact GROUP BY customer_city, customer_state""",
     "dim_category": f"""SELECT main_category, {CATEGORY_GROUP_SQL} AS category_group
         FROM (SELECT DISTINCT main_category FROM fact WHERE main_category IS NOT NULL)""",
+    "star_wide_join": f"""SELECT f.order_id, d.month_name, d.quarter, d.week, d.year_month, g.region AS geo_region,
+            c.category_group, w.is_precipitation, w.comfort_score, w.online_shopping_tendency
+        FROM fact f
+        LEFT JOIN (SELECT CAST(d AS DATE) AS date, strftime(d, '%B') AS month_name, CAST(quarter(d) AS INTEGER)
+                          AS quarter, CAST(weekofyear(d) AS INTEGER) AS week, strftime(d, '%Y-%m') AS year_month
+                   FROM range(DATE '2016-01-01', DATE '2019-01-01', INTERVAL 1 DAY) t(d)) d
+          ON f.purchase_date = d.date
+        LEFT JOIN (SELECT customer_city, customer_state, min(region) AS region FROM fact GROUP BY 1, 2) g
+          ON f.customer_city IS NOT DISTINCT FROM g.customer_city
+         AND f.customer_state IS NOT DISTINCT FROM g.customer_state
+        LEFT JOIN (SELECT main_category, {CATEGORY_GROUP_SQL} AS category_group
+                   FROM (SELECT DISTINCT main_category FROM fact WHERE main_category IS NOT NULL)) c
+          ON f.main_category = c.main_category
+        LEFT JOIN (VALUES ('Céu limpo', false, 5, 'Neutra'), ('Agradável', false, 4, 'Neutra'),
+                          ('Chuva leve', true, 3, 'Alta'), ('Chuva intensa', true, 2, 'Alta'),
+                          ('Quente', false, 3, 'Neutra'), ('Calor extremo', false, 2, 'Alta'),
+                          ('Frio', false, 3, 'Alta'))
+                  w(weather_category, is_precipitation, comfort_score, online_shopping_tendency)
+          ON f.weather_category = w.weather_category""",
 }
 
 # Statements over the raw tables only.
