@@ -127,8 +127,10 @@ def evaluate(fact: DataFrame, names: list[str], by: list[str] | None = None,
             MEASURES[n].expr().alias(n)
         )
         if keep_by:
-            cond = reduce(lambda a, b: a & b, [result[c].eqNullSafe(part[c]) for c in keep_by])
-            result = result.join(part, cond, "left").drop(*[part[c] for c in keep_by])
+            # Both sides come from the same fact, so the keys are renamed to keep the join unambiguous.
+            part = part.select(*[F.col(c).alias(f"_key_{c}") for c in keep_by], n)
+            cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keep_by])
+            result = result.join(part, cond, "left").drop(*[f"_key_{c}" for c in keep_by])
         else:
             # A global aggregate is exactly one row, so broadcasting it is bounded.
             key = F.lit(1).alias("_k")

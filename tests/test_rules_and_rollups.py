@@ -228,6 +228,9 @@ def test_context_replacing_measure_ignores_its_own_slicer(spark):
     assert (by_rain[True].total_revenue, by_rain[False].total_revenue) == (11.0, 5.0)
     sliced = measures.evaluate(fact, ["total_revenue", "rainy_revenue"], [], {"is_rainy": [False]}).first()
     assert (sliced.total_revenue, sliced.rainy_revenue) == (5.0, 11.0)
+    grid = measures.evaluate(fact, ["total_revenue", "rainy_revenue"], ["region", "is_rainy"])
+    got = sorted((r.region, r.is_rainy, r.total_revenue, r.rainy_revenue) for r in grid.collect())
+    assert got == [("Norte", True, 1.0, 1.0), ("Sul", False, 5.0, 10.0), ("Sul", True, 10.0, 10.0)]
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
