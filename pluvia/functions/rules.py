@@ -187,11 +187,6 @@ def title_case(text: Column) -> Column:
     return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
 
 
-def city_cache_key(city: Column) -> Column:
-    """File-safe cache key of a city name: spaces become underscores."""
-    return F.translate(city, " ", "_")
-
-
 def wind_kmh(metres_per_second: Column) -> Column:
     """Metres per second to km/h, rounded half to even to one decimal."""
     return F.bround(metres_per_second * 3.6, 1)

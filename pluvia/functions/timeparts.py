@@ -1,8 +1,8 @@
 """Calendar and duration expressions over naive (local wall-clock) timestamps.
 
 The inputs are ``TIMESTAMP_NTZ``: wall-clock readings with no zone.  All
-arithmetic here is on that wall clock, so results do not depend on the
-session time zone.
+arithmetic here subtracts such readings directly, which never converts them
+through the session time zone.
 """
 
 from __future__ import annotations
@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def floor_days_between(later: Column, earlier: Column) -> Column:
     """Whole days from ``earlier`` to ``later``, floored.
 
     One hour early is -1 and 25 hours late is 1.  ``datediff`` would count
-    midnights instead, and a seconds difference would truncate towards zero,
-    so this floors the exact microsecond difference with integer arithmetic.
+    midnights instead, and the days of an interval truncate towards zero, so
+    one more is taken off where the difference lies below them.
     """
-    micros = F.timestamp_diff("MICROSECOND", earlier, later)
-    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("long")
+    apart = later - earlier
+    days = F.extract(F.lit("DAY"), apart).cast("int")
+    return F.when(apart < F.expr("INTERVAL '0' DAY"), days - (apart < F.make_dt_interval(days)).cast("int")).otherwise(days).cast("long")
 
 
 def is_weekend(ts: Column) -> Column:
@@ -43,4 +42,6 @@ def local_epoch_seconds(ts: Column, zone: str) -> Column:
     """
     utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, utc_wall)
+    since = utc_wall - epoch
+    part = lambda unit: F.extract(F.lit(unit), since).cast("long")
+    return part("DAY") * 86_400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")

@@ -19,13 +19,13 @@ from pluvia.operators import decode, measures, requests, rollups
 from pluvia.plans import export, forecast, refresh, reports, star
 from pluvia.plans import fact as fact_plans
 from pluvia.plans import orders as order_plans
-from pluvia.sources import schemas
 from pluvia.sources.tables import load_sources
 from pluvia.streaming import streams
 
 
-def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fact_plans.order_fact_build(load_sources(spark, base_dir))
+def _fact(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The order fact, or with ``columns`` just those, read from the tables behind them."""
+    return fact_plans.order_fact_build(load_sources(spark, base_dir), columns=list(columns) or None)
 
 
 # --- order grain --------------------------------------------------------------
@@ -105,106 +105,108 @@ def order_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_geography(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star.dim_geography(_fact(spark, base_dir))
+    return star.dim_geography(_fact(spark, base_dir, *star.DIM_GEOGRAPHY_COLUMNS))
 
 
 def dim_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star.dim_category(_fact(spark, base_dir))
+    return star.dim_category(_fact(spark, base_dir, "main_category"))
 
 
 def star_wide_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact related to its four dimensions, one wide row per order.
 
     The fact feeds the join and two of the dimensions, so it is computed
-    once and checkpointed to the shared folder instead of three times.
+    once and the columns they use are written to the shared folder.
     """
-    f = session.cut_lineage(_fact(spark, base_dir))
+    used = ["order_id", "purchase_date", "main_category", "weather_category", *star.DIM_GEOGRAPHY_COLUMNS]
+    f = session.saved(_fact(spark, base_dir, *used), "star_wide_join")
     return star.star_wide_join(f, star.dim_date(spark), star.dim_geography(f), star.dim_category(f), star.dim_weather(spark))
 
 
 def summary_kpis(spark: SparkSession, base_dir: str, exported_at: str | None = None) -> DataFrame:
     exported_at = exported_at or dt.datetime.now().isoformat()
-    return star.summary_kpis(_fact(spark, base_dir), exported_at)
+    used = ["order_revenue", "ticket_medio", "is_rainy", "temp_mean_c", "purchase_date"]
+    return star.summary_kpis(_fact(spark, base_dir, *used), exported_at)
 
 
 # --- measures per region ---------------------------------------------------------
 
 
-def _by_region(name: str):
+def _by_region(name: str, *columns: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return measures.by_region(_fact(spark, base_dir), name)
+        return measures.by_region(_fact(spark, base_dir, "region", *columns), name)
 
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} measure per region of the order fact."
     return job
 
 
-total_revenue = _by_region("total_revenue")
-avg_ticket = _by_region("avg_ticket")
+total_revenue = _by_region("total_revenue", "order_revenue")
+avg_ticket = _by_region("avg_ticket", "ticket_medio")
 total_orders = _by_region("total_orders")
-avg_review = _by_region("avg_review")
-avg_delay = _by_region("avg_delay")
-avg_order_temp = _by_region("avg_order_temp")
-extreme_heat_orders = _by_region("extreme_heat_orders")
-rainy_electronics_revenue = _by_region("rainy_electronics_revenue")
-late_pct = _by_region("late_pct")
-rainy_avg_delay = _by_region("rainy_avg_delay")
-satisfaction_score = _by_region("satisfaction_score")
+avg_review = _by_region("avg_review", "review_score")
+avg_delay = _by_region("avg_delay", "delivery_delay_days")
+avg_order_temp = _by_region("avg_order_temp", "temp_mean_c")
+extreme_heat_orders = _by_region("extreme_heat_orders", "temp_band")
+rainy_electronics_revenue = _by_region("rainy_electronics_revenue", "main_category", "is_rainy", "order_revenue")
+late_pct = _by_region("late_pct", "is_late")
+rainy_avg_delay = _by_region("rainy_avg_delay", "is_rainy", "delivery_delay_days")
+satisfaction_score = _by_region("satisfaction_score", "review_score")
 
 
 def rain_revenue_lift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.rain_revenue_lift(_fact(spark, base_dir))
+    return reports.rain_revenue_lift(_fact(spark, base_dir, "region", "is_rainy", "order_revenue"))
 
 
 def revenue_per_order_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.revenue_per_order_kpi(_fact(spark, base_dir))
+    return reports.revenue_per_order_kpi(_fact(spark, base_dir, "region", "order_revenue"))
 
 
 def revenue_target_attainment(spark: SparkSession, base_dir: str, factor: float = 1.15) -> DataFrame:
-    return reports.revenue_target_attainment(_fact(spark, base_dir), factor)
+    return reports.revenue_target_attainment(_fact(spark, base_dir, "region", "order_revenue"), factor)
 
 
 def category_mean_rain(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.category_mean_rain(_fact(spark, base_dir))
+    return reports.category_mean_rain(_fact(spark, base_dir, "region", "main_category", "rain_mm"))
 
 
 def top_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_category(_fact(spark, base_dir))
+    return reports.top_category(_fact(spark, base_dir, "region", "main_category", "order_revenue"))
 
 
 # --- reports -------------------------------------------------------------------------
 
 
-def _report(fn):
+def _report(fn, *columns: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return fn(_fact(spark, base_dir))
+        return fn(_fact(spark, base_dir, *columns))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-season_revenue_share = _report(reports.season_revenue_share)
-region_revenue_share = _report(reports.region_revenue_share)
-dry_season_share = _report(reports.dry_season_share)
-payment_type_share = _report(reports.payment_type_share)
-season_by_category = _report(reports.season_by_category)
-category_group_weather_mix = _report(reports.category_group_weather_mix)
-weather_sales_by_region = _report(reports.weather_sales_by_region)
-temp_band_by_region = _report(reports.temp_band_by_region)
-rain_vs_dry_sales = _report(reports.rain_vs_dry_sales)
-late_rate_by_weather = _report(reports.late_rate_by_weather)
-kpi_overview = _report(reports.kpi_overview)
-dashboard_measure_grid = _report(reports.dashboard_measure_grid)
-geocode_coverage = _report(reports.geocode_coverage)
-weather_coverage = _report(reports.weather_coverage)
-mom_growth = _report(reports.mom_growth)
-yoy_growth = _report(reports.yoy_growth)
-ytd_revenue = _report(reports.ytd_revenue)
-city_day_sales_weather = _report(reports.city_day_sales_weather)
-rain_delay_correlation = _report(reports.rain_delay_correlation)
-rain_revenue_correlation_by_category = _report(reports.rain_revenue_correlation_by_category)
-delivery_delay_quantiles_approx = _report(reports.delivery_delay_quantiles_approx)
+season_revenue_share = _report(reports.season_revenue_share, "season", "order_revenue")
+region_revenue_share = _report(reports.region_revenue_share, "region", "order_revenue")
+dry_season_share = _report(reports.dry_season_share, "season", "order_revenue")
+payment_type_share = _report(reports.payment_type_share, "payment_type", "order_revenue")
+season_by_category = _report(reports.season_by_category, "season", "main_category", "order_revenue")
+category_group_weather_mix = _report(reports.category_group_weather_mix, "main_category", "weather_category", "order_revenue")
+weather_sales_by_region = _report(reports.weather_sales_by_region, "region", "weather_category", "order_revenue", "ticket_medio")
+temp_band_by_region = _report(reports.temp_band_by_region, "region", "temp_band", "order_revenue", "ticket_medio")
+rain_vs_dry_sales = _report(reports.rain_vs_dry_sales, "weather_category", "is_rainy", "order_revenue", "ticket_medio")
+late_rate_by_weather = _report(reports.late_rate_by_weather, "weather_category", "is_late", "delivery_delay_days")
+kpi_overview = _report(reports.kpi_overview, "order_revenue", "ticket_medio", "is_rainy", "review_score", "is_late")
+dashboard_measure_grid = _report(reports.dashboard_measure_grid, "region", "weather_category", "main_category", "purchase_date", "order_revenue", "ticket_medio", "is_late", "review_score")
+geocode_coverage = _report(reports.geocode_coverage, "lat")
+weather_coverage = _report(reports.weather_coverage, "temp_mean_c")
+mom_growth = _report(reports.mom_growth, "purchase_date", "order_revenue")
+yoy_growth = _report(reports.yoy_growth, "purchase_date", "order_revenue")
+ytd_revenue = _report(reports.ytd_revenue, "purchase_date", "order_revenue")
+city_day_sales_weather = _report(reports.city_day_sales_weather, "customer_city", "purchase_date", "order_revenue", "temp_mean_c", "rain_mm", "weather_category")
+rain_delay_correlation = _report(reports.rain_delay_correlation, "region", "rain_mm", "delivery_delay_days")
+rain_revenue_correlation_by_category = _report(reports.rain_revenue_correlation_by_category, "main_category", "customer_city", "purchase_date", "rain_mm", "order_revenue")
+delivery_delay_quantiles_approx = _report(reports.delivery_delay_quantiles_approx, "region", "delivery_delay_days")
 
 
 # --- request tables -----------------------------------------------------------------
@@ -238,20 +240,21 @@ def observation_requests(spark: SparkSession, base_dir: str, zone: str = "Americ
 # --- cache refresh and export (write under the session's checkpoint folder) ---------
 
 
-def _layout(spark: SparkSession, job: str) -> refresh.CacheLayout:
-    return refresh.CacheLayout(session.run_dir(spark, job))
+def _layout(spark: SparkSession, job: str, root: str | None) -> refresh.CacheLayout:
+    """The caches under ``root``, which a later run continues from; a new folder without one."""
+    return refresh.CacheLayout(root or session.run_dir(spark, job))
 
 
-def geocode_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def geocode_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Refresh a coordinate cache from the landed geocoder responses."""
     src = load_sources(spark, base_dir)
-    return refresh.geocode_refresh(spark, src, _layout(spark, "geocode_refresh"))
+    return refresh.geocode_refresh(spark, src, _layout(spark, "geocode_refresh", root))
 
 
-def weather_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def weather_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Refresh a daily weather cache for the geocoded cities of delivered orders."""
     src = load_sources(spark, base_dir)
-    return refresh.weather_refresh(spark, src, _layout(spark, "weather_refresh"), fact_plans.coordinates(src))
+    return refresh.weather_refresh(spark, src, _layout(spark, "weather_refresh", root), fact_plans.coordinates(src))
 
 
 def enrichment_resume(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
@@ -263,7 +266,7 @@ def enrichment_resume(spark: SparkSession, base_dir: str, cutoff: str | None = N
     src = load_sources(spark, base_dir)
     if cutoff is None:
         cutoff = src.geocode_responses.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
-    return refresh.enrichment_resume(spark, src, _layout(spark, "enrichment_resume"), cutoff)
+    return refresh.enrichment_resume(spark, src, _layout(spark, "enrichment_resume", None), cutoff)
 
 
 def star_schema_csv_export(spark: SparkSession, base_dir: str, exported_at: str | None = None) -> DataFrame:
@@ -273,57 +276,59 @@ def star_schema_csv_export(spark: SparkSession, base_dir: str, exported_at: str
     return export.star_schema_csv_export(spark, _fact(spark, base_dir), out, exported_at).counts
 
 
-def full_refresh_run(spark: SparkSession, base_dir: str, exported_at: str | None = None) -> DataFrame:
+def full_refresh_run(spark: SparkSession, base_dir: str, exported_at: str | None = None, root: str | None = None) -> DataFrame:
     """Refresh both caches, build the fact, export the star schema; returns the summary."""
     exported_at = exported_at or dt.datetime.now().isoformat()
     src = load_sources(spark, base_dir)
-    return refresh.full_refresh_run(spark, src, _layout(spark, "full_refresh_run"), exported_at)
+    return refresh.full_refresh_run(spark, src, _layout(spark, "full_refresh_run", root), exported_at)
 
 
 # --- streams (read the landed table as a stream, return the view once caught up) ---
 
 
-def _stream_paths(spark: SparkSession, job: str) -> streams.StreamPaths:
-    return streams.StreamPaths(session.run_dir(spark, job))
+def _stream_paths(spark: SparkSession, job: str, root: str | None) -> streams.StreamPaths:
+    """The stream's folder ``root``, whose checkpoint a later run continues from; a new folder without one."""
+    return streams.StreamPaths(root or session.run_dir(spark, job))
 
 
-def stream_geocode_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_geocode_cache(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Decode geocoder responses as they land; returns the coordinate cache once caught up."""
-    paths = _stream_paths(spark, "stream_geocode_cache")
-    landed = streams.read_landing(spark, base_dir, schemas.GEOCODE_RESPONSES, "geocode_responses.parquet")
+    paths = _stream_paths(spark, "stream_geocode_cache", root)
+    landed = streams.read_table_landing(spark, base_dir, "geocode_responses")
     streams.run_until_caught_up(streams.start_geocode_cache(landed, paths))
     return streams.geocode_cache_view(spark, paths)
 
 
-def stream_weather_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_weather_cache(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Decode archive responses as they land; returns the daily weather cache once caught up."""
-    paths = _stream_paths(spark, "stream_weather_cache")
-    landed = streams.read_landing(spark, base_dir, schemas.WEATHER_RESPONSES, "weather_responses.parquet")
+    paths = _stream_paths(spark, "stream_weather_cache", root)
+    landed = streams.read_table_landing(spark, base_dir, "weather_responses")
     streams.run_until_caught_up(streams.start_weather_cache(landed, paths))
     return streams.weather_cache_view(spark, paths)
 
 
-def stream_order_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_order_fact(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Append enriched fact rows as order rows land; returns the fact once caught up."""
-    paths = _stream_paths(spark, "stream_order_fact")
+    paths = _stream_paths(spark, "stream_order_fact", root)
     src = load_sources(spark, base_dir)
     children = streams.order_children(spark, src, os.path.join(paths.root, "children"))
     coords, weather = streams.materialized_lookups(spark, src, paths.root)
-    landed = streams.read_landing(spark, base_dir, schemas.SHOP_ORDERS, "shop_orders.parquet")
+    landed = streams.read_table_landing(spark, base_dir, "shop_orders")
     streams.run_until_caught_up(streams.start_order_fact(landed, children, src, coords, weather, paths))
     return streams.order_fact_view(spark, paths)
 
 
-def stream_city_day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_city_day_revenue(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Running orders and revenue per city and day as order rows land."""
-    paths = _stream_paths(spark, "stream_city_day_revenue")
+    paths = _stream_paths(spark, "stream_city_day_revenue", root)
     src = load_sources(spark, base_dir)
     children = streams.order_children(spark, src, os.path.join(paths.root, "children"))
-    landed = streams.read_landing(spark, base_dir, schemas.SHOP_ORDERS, "shop_orders.parquet")
+    landed = streams.read_table_landing(spark, base_dir, "shop_orders")
     streams.run_until_caught_up(streams.start_city_day_revenue(landed, children, src, paths))
     return streams.city_day_revenue_view(spark, paths)
 
 
 def sales_weather_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily orders and revenue per region forecast from the day's weather (last 90 days held out)."""
-    return forecast.sales_weather_forecast(_fact(spark, base_dir))
+    used = ["region", "customer_city", "purchase_date", "order_revenue", "temp_mean_c", "rain_mm"]
+    return forecast.sales_weather_forecast(_fact(spark, base_dir, *used))

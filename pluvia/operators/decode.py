@@ -35,7 +35,7 @@ def geocode_decode(responses: DataFrame, city_col: str = "city") -> DataFrame:
     truncated text gives NULL coordinates, whatever the status code.
     """
     earliest = responses.groupBy("city").agg(F.min_by("body", _first_fetch()).alias("body"))
-    body = F.ltrim(F.col("body"))
+    body = F.regexp_replace("body", r"^\s+", "")
     parsed = F.when(body.startswith("["), F.from_json(body, schemas.GEOCODE_BODY))
     first = F.get(parsed, 0)
     return earliest.select(

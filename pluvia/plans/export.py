@@ -32,13 +32,18 @@ TABLES = ["fact_orders", "dim_date", "dim_geography", "dim_category", "dim_weath
 def _double_text(c: Column) -> Column:
     """Plain decimal text of a double with a decimal comma; round-trips exactly.
 
-    Spark prints magnitudes from 1e7 and below 1e-3 with an exponent; those
-    go through a decimal with 18 fractional digits, trailing zeros removed.
+    Spark prints magnitudes from 1e7 and below 1e-3 with an exponent; there the
+    printed digits are kept and the point is moved.
     """
     plain = c.cast("string")
-    widened = c.try_cast(T.DecimalType(38, 18)).cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(widened, r"(\.\d*?[1-9])0+$", "$1"), r"\.0+$", ".0")
-    text = F.when(plain.contains("E") & widened.isNotNull(), trimmed).otherwise(plain)
+    sign = F.regexp_extract(plain, "^-", 0)
+    digits = F.regexp_replace(F.regexp_extract(plain, r"^-?(\d\.\d+)E", 1), r"\.(0$)?", "")
+    power = F.regexp_extract(plain, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    text = F.when(plain.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(plain)
     return F.translate(text, ".", ",")
 
 

@@ -35,17 +35,19 @@ def daily_weather(src: Sources) -> DataFrame:
     return decode.classified_daily_weather(src.weather_responses, "customer_city")
 
 
-def enrich(orders: DataFrame, coords: DataFrame, weather: DataFrame) -> DataFrame:
-    """Attach coordinates by city and the purchase day's weather.
-
-    Coordinates are looked up by the exact city text alone, so a city name
-    found in two states shares them.  Weather is attached only to orders that
-    received coordinates.  Neither lookup is forced to broadcast: both grow
-    with the data (cities, and cities x days), so the planner picks a
-    broadcast only when their measured size is below the session's threshold
-    and otherwise shuffles, with adaptive execution splitting a hot city.
+def with_coordinates(orders: DataFrame, coords: DataFrame) -> DataFrame:
+    """Attach coordinates by the exact city text alone, so a city name found in two states shares them."""
+    return orders.join(coords.select("customer_city", "lat", "lon"), "customer_city", "left")
+
+
+def with_weather(orders: DataFrame, weather: DataFrame) -> DataFrame:
+    """Attach the purchase day's weather to the orders that received coordinates.
+
+    This lookup and that of the coordinates grow with the data (cities, and
+    cities x days), so neither is forced to broadcast: the planner does so only
+    when their measured size is below the session's threshold and otherwise
+    shuffles, with adaptive execution splitting a hot city.
     """
-    with_coords = orders.join(coords.select("customer_city", "lat", "lon"), "customer_city", "left")
     w = weather.select(
         F.col("customer_city").alias("w_city"), F.col("date").alias("w_date"), *WEATHER_COLUMNS
     )
@@ -54,7 +56,12 @@ def enrich(orders: DataFrame, coords: DataFrame, weather: DataFrame) -> DataFram
         & (F.col("purchase_date") == F.col("w_date"))
         & F.col("lat").isNotNull()
     )
-    return with_coords.join(w, cond, "left").drop("w_city", "w_date")
+    return orders.join(w, cond, "left").drop("w_city", "w_date")
+
+
+def enrich(orders: DataFrame, coords: DataFrame, weather: DataFrame) -> DataFrame:
+    """Attach coordinates by city and then the purchase day's weather."""
+    return with_weather(with_coordinates(orders, coords), weather)
 
 
 def with_weather_features(df: DataFrame) -> DataFrame:
@@ -75,24 +82,25 @@ def fact_from_orders(orders: DataFrame, coords: DataFrame, weather: DataFrame) -
     return with_weather_features(enrich(featured, coords, weather)).select(*FACT_COLUMNS)
 
 
-def order_fact_build(src: Sources, coords: DataFrame | None = None, weather: DataFrame | None = None) -> DataFrame:
+def order_fact_build(src: Sources, coords: DataFrame | None = None, weather: DataFrame | None = None,
+                     columns: list[str] | None = None) -> DataFrame:
     """Build the enriched fact from the sources.
 
     ``coords`` and ``weather`` default to decoding the landed responses; a
-    refresh run passes its persisted caches instead.
+    refresh run passes its persisted caches instead.  A report that names the
+    ``columns`` it uses gets just those, and only the tables behind them are read.
     """
-    coords = coordinates(src) if coords is None else coords
-    weather = daily_weather(src) if weather is None else weather
-    return fact_from_orders(order_plans.order_base(src), coords, weather)
-
-
-def project_existing(df: DataFrame, names: list[str]) -> DataFrame:
-    """Select the listed columns in order, skipping any the table lacks."""
-    return df.select(*[n for n in names if n in df.columns])
-
-
-def coerce_numeric(df: DataFrame, doubles: list[str], longs: list[str]) -> DataFrame:
-    """Cast columns to double or long; text that is not a number becomes NULL."""
-    casts = {c: F.col(c).try_cast("double") for c in doubles if c in df.columns}
-    casts.update({c: F.col(c).try_cast("double").try_cast("long") for c in longs if c in df.columns})
-    return df.withColumns(casts)
+    if columns is None:
+        coords = coordinates(src) if coords is None else coords
+        weather = daily_weather(src) if weather is None else weather
+        return fact_from_orders(order_plans.order_base(src), coords, weather)
+    asked = set(columns)
+    by_weather = bool(asked & {*WEATHER_COLUMNS, "is_rainy", "temp_band", "heat_index"})
+    by_city = by_weather or bool(asked & {"lat", "lon"})
+    placed = by_city or bool(asked & {"customer_city", "customer_state", "region"})
+    fact = order_plans.with_features(order_plans.order_base(src, asked, placed))
+    if by_city:
+        fact = with_coordinates(fact, coordinates(src) if coords is None else coords)
+    if by_weather:
+        fact = with_weather_features(with_weather(fact, daily_weather(src) if weather is None else weather))
+    return fact.select(*columns)

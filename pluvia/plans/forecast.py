@@ -21,30 +21,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvia import session
+
 FEATURES = ["one", "temp", "rain", "weekend"]
 TARGETS = ["orders", "revenue"]
 RIDGE = 1e-6
 
 
-def region_days(fact: DataFrame, weather: DataFrame | None = None) -> DataFrame:
+def region_days(fact: DataFrame) -> DataFrame:
     """Daily orders and revenue per region with the region's mean weather that day.
 
     The region's weather is the mean over its customer cities that have a
-    weather reading that day, each city counted once (not once per order).
+    weather reading that day, each city counted once (not once per order); it is
+    NULL on a day without any reading.  The fact is read once: city-days first,
+    region-days from those.
     """
-    sales = fact.groupBy("region", "purchase_date").agg(
-        F.count(F.lit(1)).cast("double").alias("orders"),
-        F.coalesce(F.sum("order_revenue"), F.lit(0.0)).alias("revenue"),
-    )
-    city_days = (
-        fact.filter(F.col("temp_mean_c").isNotNull())
-        .groupBy("region", "customer_city", "purchase_date")
-        .agg(F.max("temp_mean_c").alias("temp"), F.max(F.coalesce("rain_mm", F.lit(0.0))).alias("rain"))
-    )
-    region_weather = city_days.groupBy("region", "purchase_date").agg(
-        F.avg("temp").alias("temp"), F.avg("rain").alias("rain")
+    known = F.col("temp_mean_c").isNotNull()
+    city_days = fact.groupBy("region", "customer_city", "purchase_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_revenue").alias("revenue"),
+        F.max("temp_mean_c").alias("temp"),
+        F.max(F.when(known, F.coalesce("rain_mm", F.lit(0.0)))).alias("rain"),
     )
-    return sales.join(region_weather, ["region", "purchase_date"]).select(
+    return city_days.groupBy("region", "purchase_date").agg(
+        F.sum("orders").cast("double").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.avg("temp").alias("temp"), F.avg("rain").alias("rain"),
+    ).select(
         "region",
         F.col("purchase_date").alias("date"),
         "temp",
@@ -88,17 +91,17 @@ def _coef_schema() -> str:
 
 
 def fit(days: DataFrame) -> DataFrame:
-    """Least-squares coefficients per region for orders and revenue."""
-    return _normal_equations(days).groupBy("region").applyInPandas(_solve, _coef_schema())
+    """Least-squares coefficients per region for orders and revenue, from the days with known weather."""
+    return _normal_equations(days.filter(F.col("temp").isNotNull())).groupBy("region").applyInPandas(_solve, _coef_schema())
 
 
 def predict(days: DataFrame, coefs: DataFrame) -> DataFrame:
-    """Apply each region's coefficients to its days.
+    """Apply each region's coefficients to its days; without weather or coefficients the forecast is NULL.
 
     The coefficient table has one row per region, and regions are the fixed
     set of macro regions plus 'Desconhecido', so it is broadcast.
     """
-    joined = days.join(F.broadcast(coefs), "region")
+    joined = days.join(F.broadcast(coefs), "region", "left")
     x = {"one": F.lit(1.0), "temp": F.col("temp"), "rain": F.col("rain"), "weekend": F.col("weekend")}
     preds = {}
     for t in TARGETS:
@@ -123,7 +126,8 @@ def sales_weather_forecast(fact: DataFrame, cutoff: dt.date | None = None, holdo
     Without a cutoff the last ``holdout_days`` days of purchases are held
     out (the cutoff is read from one aggregate value).
     """
-    days = region_days(fact)
+    # The region-days are few; written once, the cutoff, the fit and the forecast all start from them.
+    days = session.saved(region_days(fact), "region_days")
     if cutoff is None:
         last = days.agg(F.max("date")).first()[0]
         cutoff = last - dt.timedelta(days=holdout_days - 1) if last else dt.date(1970, 1, 1)

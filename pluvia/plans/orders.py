@@ -43,7 +43,11 @@ def _tagged(df: DataFrame, kind: str, present: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def order_base(src: Sources) -> DataFrame:
+LINE_COLUMNS = {"order_revenue", "order_freight", "items_count", "ticket_medio", "main_category"}
+PAYMENT_COLUMNS = {"total_payment", "installments", "payment_type"}
+
+
+def order_base(src: Sources, columns: set[str] | None = None, placed: bool = True) -> DataFrame:
     """Delivered orders, each once, with roll-ups and customer place.
 
     Orders, their lines (with the English category), payments and reviews
@@ -55,17 +59,27 @@ def order_base(src: Sources) -> DataFrame:
     are identical, so ``max`` reads any of them.  Keeps the order timestamps
     for the feature step; the customer join follows (``customer_id`` is
     unique per customer row).
+
+    With ``columns`` only the inputs behind those result columns are read; the
+    other roll-ups are NULL.  Without ``placed`` so are the customer's city and state.
     """
+    def wanted(of: set[str]) -> bool:
+        return columns is None or bool(columns & of)
+
     orders = src.shop_orders.filter(F.col("order_status") == "delivered")
-    lines = src.order_items.select("order_id", "order_item_id", "product_id", "price", "freight_value").join(
-        rollups.product_categories(src.products, src.category_names), "product_id", "left"
-    )
-    stacked = (
-        _tagged(orders, "o", [n for n, _ in _ORDER_FIELDS])
-        .unionByName(_tagged(lines, "i", ["order_item_id", "price", "freight_value", "category"]))
-        .unionByName(_tagged(src.order_payments, "p", ["payment_value", "payment_installments", "payment_type"]))
-        .unionByName(_tagged(src.order_reviews, "r", ["review_score"]))
-    )
+    stacked = _tagged(orders, "o", [n for n, _ in _ORDER_FIELDS])
+    if wanted(LINE_COLUMNS):
+        lines = src.order_items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
+        fields = ["order_item_id", "price", "freight_value"]
+        if wanted({"main_category"}):
+            lines = lines.join(rollups.product_categories(src.products, src.category_names), "product_id", "left")
+            fields.append("category")
+        stacked = stacked.unionByName(_tagged(lines, "i", fields))
+    if wanted(PAYMENT_COLUMNS):
+        stacked = stacked.unionByName(
+            _tagged(src.order_payments, "p", ["payment_value", "payment_installments", "payment_type"]))
+    if wanted({"review_score"}):
+        stacked = stacked.unionByName(_tagged(src.order_reviews, "r", ["review_score"]))
     line_count = F.count(F.when(F.col("kind") == "i", F.lit(1)))
     has_lines = line_count > 0
     grain = stacked.groupBy("order_id").agg(
@@ -81,6 +95,9 @@ def order_base(src: Sources) -> DataFrame:
         F.avg("review_score").alias("review_score"),
     )
     delivered = grain.filter(F.col("_order_rows") > 0).drop("_order_rows")
+    if not placed:
+        nowhere = F.lit(None).cast("string")
+        return delivered.withColumns({"customer_city": nowhere, "customer_state": nowhere})
     customers = src.customers.select("customer_id", "customer_city", "customer_state")
     return delivered.join(customers, "customer_id", "left")
 
@@ -128,7 +145,7 @@ def purchase_date_bounds(src: Sources) -> DataFrame:
     return dates.agg(F.min("d").alias("first_date"), F.max("d").alias("last_date"))
 
 
-def load_profile(src: Sources, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def load_profile(src: Sources, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Delivered-order count, purchase date range and distinct customer cities.
 
     With ``approximate`` the city count is a HyperLogLog++ estimate (relative

@@ -70,10 +70,14 @@ def category_mean_rain(fact: DataFrame) -> DataFrame:
     return per_cat.groupBy("region").agg(F.avg("m").alias("category_mean_rain"))
 
 
-def top_category(fact: DataFrame) -> DataFrame:
-    """Top main category by revenue per region, every tie kept."""
-    per_cat = fact.groupBy("region", "main_category").agg(_revenue().alias("revenue"))
-    return M.top_n_with_ties(per_cat, ["region"], "revenue", 1).select("region", "main_category", "revenue")
+def top_category(fact: DataFrame, by: tuple[str, ...] = ("region",)) -> DataFrame:
+    """Top main category by revenue in each group of ``by``, every tie kept.
+
+    Money is added up as a decimal: sums of doubles depend on their order, which would part equal totals.
+    """
+    money = F.sum(F.col("order_revenue").cast("decimal(28,6)")).alias("revenue")
+    per_cat = fact.groupBy(*by, "main_category").agg(money)
+    return M.top_n_with_ties(per_cat, list(by), "revenue", 1).select(*by, "main_category", F.col("revenue").cast("double").alias("revenue"))
 
 
 # --- share and mix reports --------------------------------------------------
@@ -269,7 +273,9 @@ def _pearson(x: str, y: str, n: Column) -> Column:
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
     r = F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
-    return F.when(n >= 2, _nan_to_null(r))
+    # Merged partial deviations of a constant can come out slightly above zero.
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when((n >= 2) & varies, _nan_to_null(r))
 
 
 def rain_delay_correlation(fact: DataFrame) -> DataFrame:

@@ -85,9 +85,10 @@ def star_wide_join(fact: DataFrame, dates: DataFrame, geography: DataFrame, cate
                    weather: DataFrame) -> DataFrame:
     """Relate the fact to its four dimensions: one wide row per fact row.
 
-    The date and weather dimensions have a fixed size and are broadcast.  The
-    geography and category dimensions are derived from the fact and grow
-    with it, so they are left to the planner's measured-size decision.
+    The date and weather dimensions have a fixed size and the categories come
+    from the fixed table of translated names, so these three are broadcast.
+    The geography dimension grows with the fact and is left to the planner's
+    measured-size decision.
     Geography is related on city *and* state (NULL equal to NULL), so a city
     name found in two states does not duplicate facts.
     """
@@ -97,7 +98,7 @@ def star_wide_join(fact: DataFrame, dates: DataFrame, geography: DataFrame, cate
         F.col("customer_city").alias("g_city"), F.col("customer_state").alias("g_state"),
         F.col("region").alias("geo_region"),
     )
-    c = categories.select(F.col("main_category").alias("c_cat"), "category_group")
+    c = F.broadcast(categories.select(F.col("main_category").alias("c_cat"), "category_group"))
     w = F.broadcast(weather.withColumnRenamed("weather_category", "w_cat"))
     return (
         f.join(d, F.col("f.purchase_date") == F.col("d.date"), "left")

@@ -23,6 +23,7 @@ the data does produce, so none is used.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,14 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, pattern:
     return reader.parquet(folder)
 
 
+def read_table_landing(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A stream over the table ``<base_dir>/<name>.parquet``, one file or a folder of part files.
+
+    The path is written as a pattern, which the file source resolves to either.
+    """
+    return spark.readStream.schema(schemas.TABLES[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
+
+
 def _append(df: DataFrame, paths: StreamPaths, name: str, available_now: bool = True) -> StreamingQuery:
     writer = df.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -78,7 +87,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 def start_geocode_cache(landed: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Decode every landed geocoder response as it arrives and append it."""
-    body = F.ltrim(F.col("body"))
+    body = F.regexp_replace("body", r"^\s+", "")
     first = F.get(F.when(body.startswith("["), F.from_json(body, schemas.GEOCODE_BODY)), 0)
     decoded = landed.select(
         "city", "fetched_at", "response_id",
@@ -148,7 +157,7 @@ def _new_delivered(landed_orders: DataFrame) -> DataFrame:
 
 
 def order_children(spark: SparkSession, src: Sources, path: str) -> DataFrame:
-    """Roll the child tables up to the order grain once and keep them as a table.
+    """Roll the child tables up to the order grain once and keep them as a new table below ``path``.
 
     Each micro-batch joins its new orders against this written table instead
     of re-aggregating the children.
@@ -160,6 +169,7 @@ def order_children(spark: SparkSession, src: Sources, path: str) -> DataFrame:
         .join(rollups.payments_per_order(src.order_payments), "order_id", "full")
         .join(rollups.reviews_per_order(src.order_reviews).drop("review_rows"), "order_id", "full")
     )
+    path = os.path.join(path, uuid.uuid4().hex)
     children.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -209,7 +219,8 @@ def materialized_lookups(spark: SparkSession, src: Sources, root: str) -> tuple[
     Streams join every micro-batch against these written copies, so the
     response bodies are parsed once per run, not once per micro-batch.
     """
-    coords_path, weather_path = os.path.join(root, "coords"), os.path.join(root, "weather")
+    run = os.path.join(root, "lookups", uuid.uuid4().hex)
+    coords_path, weather_path = os.path.join(run, "coords"), os.path.join(run, "weather")
     fact_plans.coordinates(src).write.parquet(coords_path)
     fact_plans.daily_weather(src).write.parquet(weather_path)
     return spark.read.parquet(coords_path), spark.read.parquet(weather_path)
