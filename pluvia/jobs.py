@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pluvia import session
 from pluvia.operators import decode, measures, requests, rollups
-from pluvia.plans import export, forecast, refresh, reports, star
+from pluvia.plans import export, forecast, link_audit, refresh, reports, star
 from pluvia.plans import fact as fact_plans
 from pluvia.plans import orders as order_plans
 from pluvia.sources.tables import load_sources
@@ -166,6 +166,21 @@ def revenue_target_attainment(spark: SparkSession, base_dir: str, factor: float
     return reports.revenue_target_attainment(_fact(spark, base_dir, "region", "order_revenue"), factor)
 
 
+def measures_by_slicer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's measures by season and rain for the south and southeast.
+
+    Measures that override different filters read the fact separately, so it is written once.
+    """
+    used = ["season", "is_rainy", "region", "order_revenue", "ticket_medio", "review_score", "delivery_delay_days",
+            "temp_mean_c", "temp_band", "main_category", "rain_mm", "is_late"]
+    return reports.measures_by_slicer(session.saved(_fact(spark, base_dir, *used), "measures_by_slicer"))
+
+
+def export_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """References between the exports that lead nowhere, counted per link."""
+    return link_audit.export_link_audit(load_sources(spark, base_dir))
+
+
 def category_mean_rain(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.category_mean_rain(_fact(spark, base_dir, "region", "main_category", "rain_mm"))
 
@@ -198,6 +213,7 @@ rain_vs_dry_sales = _report(reports.rain_vs_dry_sales, "weather_category", "is_r
 late_rate_by_weather = _report(reports.late_rate_by_weather, "weather_category", "is_late", "delivery_delay_days")
 kpi_overview = _report(reports.kpi_overview, "order_revenue", "ticket_medio", "is_rainy", "review_score", "is_late")
 dashboard_measure_grid = _report(reports.dashboard_measure_grid, "region", "weather_category", "main_category", "purchase_date", "order_revenue", "ticket_medio", "is_late", "review_score")
+category_rain_lift = _report(reports.category_rain_lift, "main_category", "is_rainy", "order_revenue")
 geocode_coverage = _report(reports.geocode_coverage, "lat")
 weather_coverage = _report(reports.weather_coverage, "temp_mean_c")
 mom_growth = _report(reports.mom_growth, "purchase_date", "order_revenue")

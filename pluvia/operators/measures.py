@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REVENUE = "order_revenue"
+TARGET_FACTOR = 1.15
 
 
 def div(a: Column, b: Column) -> Column:
@@ -44,11 +45,21 @@ def rev() -> Column:
 
 @dataclass(frozen=True)
 class Measure:
-    """A named aggregate; ``replaces`` lists the columns whose filter it owns."""
+    """A named aggregate; ``replaces`` lists the columns whose filter it owns.
+
+    With ``keeps`` it drops every filter but those on these columns.  With ``over`` it is the mean of ``expr``
+    over the values of that column.
+    """
 
     name: str
     expr: Callable[[], Column]
     replaces: tuple[str, ...] = ()
+    keeps: tuple[str, ...] | None = None
+    over: str | None = None
+
+    def freed(self, context: set[str]) -> frozenset[str]:
+        """The columns of the caller's context that this measure ignores."""
+        return frozenset(context & set(self.replaces) if self.keeps is None else context - set(self.keeps))
 
 
 def _rainy_rev() -> Column:
@@ -81,7 +92,7 @@ MEASURES: dict[str, Measure] = {
             lambda: F.sum(F.when((F.col("main_category") == "electronics") & F.col("is_rainy"), F.col(REVENUE))),
             ("main_category", "is_rainy"),
         ),
-        Measure("late_pct", lambda: pct(count_if(F.col("is_late")), F.count(F.lit(1))), ("is_late",)),
+        Measure("late_orders", lambda: count_if(F.col("is_late")), ("is_late",)),
         Measure(
             "rainy_avg_delay",
             lambda: F.avg(F.when(F.col("is_rainy"), F.col("delivery_delay_days"))),
@@ -93,53 +104,68 @@ MEASURES: dict[str, Measure] = {
             ("review_score",),
         ),
         Measure("revenue_per_order_kpi", lambda: div(rev(), F.count(F.lit(1)))),
+        Measure("revenue_target", lambda: rev() * F.lit(TARGET_FACTOR)),
+        Measure("season_revenue", rev, keeps=("season",)),
+        Measure("revenue_of_all_seasons", rev, ("season",)),
+        Measure("category_mean_rain", lambda: F.avg("rain_mm"), over="main_category"),
     ]
 }
 
+# Percentages of one measure in another, each with its own filters.
+RATIOS = {
+    "late_pct": ("late_orders", "total_orders"),
+    "season_share_pct": ("total_revenue", "revenue_of_all_seasons"),
+    "target_attainment_pct": ("total_revenue", "revenue_target"),
+}
+
 
-def _slice(fact: DataFrame, slicers: dict[str, list]) -> DataFrame:
+def sliced(fact: DataFrame, slicers: dict[str, list]) -> DataFrame:
+    """The rows whose columns hold one of the allowed values."""
     conds = [F.col(c).isin(*vals) for c, vals in slicers.items()]
     return fact.filter(reduce(lambda a, b: a & b, conds)) if conds else fact
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys``, NULL equal to NULL; both sides may come from the same table.
+
+    Without keys ``right`` must be a global aggregate: exactly one row, so broadcasting it is bounded.
+    """
+    if not keys:
+        return left.withColumn("_k", F.lit(1)).join(F.broadcast(right.withColumn("_k", F.lit(1))), "_k", "left").drop("_k")
+    renamed = right.withColumnsRenamed({c: f"_key_{c}" for c in keys})
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys])
+    return left.join(renamed, cond, "left").drop(*[f"_key_{c}" for c in keys])
+
+
 def evaluate(fact: DataFrame, names: list[str], by: list[str] | None = None,
              slicers: dict[str, list] | None = None) -> DataFrame:
-    """Evaluate measures per group of ``by`` under ``slicers``.
+    """Evaluate measures per group of ``by`` under ``slicers`` (column -> allowed values).
 
-    Measures that own no column of ``by`` or ``slicers`` are computed in one
-    aggregate.  A context-replacing measure whose column is in the caller's
-    context is computed on its own with that column removed from the context,
-    and joined back on the remaining keys (null-safe).
+    Measures that ignore the same columns of the caller's context are computed
+    together, with those columns left out of the grouping and the slicers, and
+    joined back on the remaining keys (null-safe).  Every row is a group of the
+    sliced fact.
     """
-    by = list(by or [])
-    slicers = dict(slicers or {})
+    by, slicers = list(by or []), dict(slicers or {})
     context = set(by) | set(slicers)
-    plain = [n for n in names if not set(MEASURES[n].replaces) & context]
-    owned = [n for n in names if n not in plain]
-
-    base = _slice(fact, slicers).groupBy(*by)
-    plain_cols = [MEASURES[n].expr().alias(n) for n in plain] or [F.count(F.lit(1)).alias("_n")]
-    result = base.agg(*plain_cols).drop("_n")
-    for n in owned:
-        freed = set(MEASURES[n].replaces)
-        keep_by = [c for c in by if c not in freed]
-        part = _slice(fact, {c: v for c, v in slicers.items() if c not in freed}).groupBy(*keep_by).agg(
-            MEASURES[n].expr().alias(n)
-        )
-        if keep_by:
-            # Both sides come from the same fact, so the keys are renamed to keep the join unambiguous.
-            part = part.select(*[F.col(c).alias(f"_key_{c}") for c in keep_by], n)
-            cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keep_by])
-            result = result.join(part, cond, "left").drop(*[f"_key_{c}" for c in keep_by])
+    parts = {p: MEASURES[p] for n in names for p in RATIOS.get(n, (n,))}
+    result = sliced(fact, slicers).groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    plans = dict.fromkeys((m.freed(context), m.over) for m in parts.values())
+    for freed, over in sorted(plans, key=lambda p: (len(p[0]), str(p))):
+        group = [m for m in parts.values() if (m.freed(context), m.over) == (freed, over)]
+        keys = [c for c in by if c not in freed]
+        rows = sliced(fact, {c: v for c, v in slicers.items() if c not in freed})
+        if over:
+            inner = rows.withColumn("_over", F.col(over)).groupBy(*keys, "_over").agg(*[m.expr().alias(m.name) for m in group])
+            part = inner.groupBy(*keys).agg(*[F.avg(m.name).alias(m.name) for m in group])
         else:
-            # A global aggregate is exactly one row, so broadcasting it is bounded.
-            key = F.lit(1).alias("_k")
-            result = (
-                result.select("*", key)
-                .join(F.broadcast(part.select("*", key)), "_k", "left")
-                .drop("_k")
-            )
-    return result.select(*by, *names)
+            part = rows.groupBy(*keys).agg(*[m.expr().alias(m.name) for m in group])
+            if not freed:
+                result = part
+                continue
+        result = join_on_keys(result, part, keys)
+    values = [pct(F.col(RATIOS[n][0]), F.col(RATIOS[n][1])).alias(n) if n in RATIOS else F.col(n) for n in names]
+    return result.select(*by, *values)
 
 
 def by_region(fact: DataFrame, name: str) -> DataFrame:
@@ -161,19 +187,19 @@ def share_of_total(value: str, kept: list[str]) -> Column:
     return pct(F.col(value), partition_total(value, kept))
 
 
-def calendar_shift(value: str, order_index: str, offset: int) -> Column:
+def calendar_shift(value: str, order_index: str, offset: int, by: tuple[str, ...] = ()) -> Column:
     """The value ``offset`` steps earlier on a gap-free calendar index.
 
     A range frame looks up exactly ``index - offset``, so a missing period
     yields NULL instead of silently using the previous present row.
     """
-    w = Window.orderBy(order_index).rangeBetween(-offset, -offset)
+    w = Window.partitionBy(*by).orderBy(order_index).rangeBetween(-offset, -offset)
     return F.max(value).over(w)
 
 
-def running_ytd(value: str, year: str, day: str) -> Column:
+def running_ytd(value: str, year: str, day: str, by: tuple[str, ...] = ()) -> Column:
     """Running sum restarting each calendar year."""
-    w = Window.partitionBy(year).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*by, year).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(value).over(w)
 
 

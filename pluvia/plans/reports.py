@@ -60,6 +60,27 @@ def revenue_target_attainment(fact: DataFrame, factor: float = 1.15) -> DataFram
     )
 
 
+SLICER_MEASURES = [
+    "total_revenue", "total_orders", "avg_ticket", "avg_review", "avg_delay", "rainy_revenue", "dry_revenue",
+    "rain_lift_pct", "avg_order_temp", "extreme_heat_orders", "season_revenue", "season_share_pct",
+    "rainy_electronics_revenue", "category_mean_rain", "late_pct", "rainy_avg_delay", "satisfaction_score",
+    "revenue_per_order_kpi",
+]
+
+
+def measures_by_slicer(fact: DataFrame, by: tuple[str, ...] = ("season", "is_rainy"),
+                       slicers: dict[str, list] | None = None) -> DataFrame:
+    """The dashboard's measures for any group keys under any slicers, by default the south and southeast."""
+    slicers = {"region": ["Sudeste", "Sul"]} if slicers is None else slicers
+    return M.evaluate(fact, SLICER_MEASURES, list(by), slicers).withColumnRenamed("revenue_per_order_kpi", "revenue_per_order")
+
+
+def category_rain_lift(fact: DataFrame) -> DataFrame:
+    """Revenue on rainy versus non-rainy purchase days and the lift, per product macro group."""
+    grouped = fact.withColumn("category_group", rules.category_group(F.col("main_category")))
+    return M.evaluate(grouped, ["rainy_revenue", "dry_revenue", "rain_lift_pct"], ["category_group"])
+
+
 def category_mean_rain(fact: DataFrame) -> DataFrame:
     """Mean over categories of each category's mean rain, per region.
 
@@ -212,38 +233,41 @@ def _month_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame
     )
 
 
-def _monthly_revenue(fact: DataFrame, spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    monthly = fact.groupBy(F.date_format("purchase_date", "yyyy-MM").alias("year_month")).agg(
-        _revenue().alias("revenue")
-    )
-    return _month_spine(spark, start, end).join(monthly, "year_month", "left")
+def _on_calendar(fact: DataFrame, calendar: DataFrame, period: Column, name: str, by: tuple[str, ...]) -> DataFrame:
+    """Revenue for every period of ``calendar`` in every group of ``by``; the calendar has a fixed size."""
+    sums = fact.groupBy(*by, period.alias(name)).agg(_revenue().alias("revenue"))
+    if by:
+        calendar = fact.select(*by).distinct().join(F.broadcast(calendar))
+    return M.join_on_keys(calendar, sums, [*by, name])
 
 
-def mom_growth(fact: DataFrame, start: dt.date = star.DEFAULT_START, end: dt.date = star.DEFAULT_END) -> DataFrame:
-    """Month-over-month revenue growth over every calendar month of the range."""
-    series = _monthly_revenue(fact, fact.sparkSession, start, end)
-    prev = M.calendar_shift("revenue", "month_index", 1)
-    out = series.withColumn("prev_revenue", prev)
-    growth = M.pct(F.coalesce(F.col("revenue"), F.lit(0.0)) - F.col("prev_revenue"), F.col("prev_revenue"))
-    return out.select("year_month", "revenue", "prev_revenue", growth.alias("mom_growth_pct"))
+def _growth(fact: DataFrame, start: dt.date, end: dt.date, months: int, names: tuple[str, str], by: tuple[str, ...]) -> DataFrame:
+    calendar = _month_spine(fact.sparkSession, start, end)
+    series = _on_calendar(fact, calendar, F.date_format("purchase_date", "yyyy-MM"), "year_month", by)
+    before, growth = names
+    out = series.withColumn(before, M.calendar_shift("revenue", "month_index", months, by))
+    change = M.pct(F.coalesce(F.col("revenue"), F.lit(0.0)) - F.col(before), F.col(before))
+    return out.select(*by, "year_month", "revenue", before, change.alias(growth))
 
 
-def yoy_growth(fact: DataFrame, start: dt.date = star.DEFAULT_START, end: dt.date = star.DEFAULT_END) -> DataFrame:
-    """Revenue growth of each calendar month against the same month a year earlier."""
-    series = _monthly_revenue(fact, fact.sparkSession, start, end)
-    out = series.withColumn("prev_year_revenue", M.calendar_shift("revenue", "month_index", 12))
-    growth = M.pct(
-        F.coalesce(F.col("revenue"), F.lit(0.0)) - F.col("prev_year_revenue"), F.col("prev_year_revenue")
-    )
-    return out.select("year_month", "revenue", "prev_year_revenue", growth.alias("yoy_growth_pct"))
+def mom_growth(fact: DataFrame, start: dt.date = star.DEFAULT_START, end: dt.date = star.DEFAULT_END,
+               by: tuple[str, ...] = ()) -> DataFrame:
+    """Month-over-month revenue growth over every calendar month of the range, in each group of ``by``."""
+    return _growth(fact, start, end, 1, ("prev_revenue", "mom_growth_pct"), by)
+
+
+def yoy_growth(fact: DataFrame, start: dt.date = star.DEFAULT_START, end: dt.date = star.DEFAULT_END,
+               by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue growth of each calendar month against the same month a year earlier, in each group of ``by``."""
+    return _growth(fact, start, end, 12, ("prev_year_revenue", "yoy_growth_pct"), by)
 
 
-def ytd_revenue(fact: DataFrame, start: dt.date = star.DEFAULT_START, end: dt.date = star.DEFAULT_END) -> DataFrame:
-    """Year-to-date running revenue for every day of the calendar."""
-    daily = fact.groupBy(F.col("purchase_date").alias("date")).agg(_revenue().alias("revenue"))
+def ytd_revenue(fact: DataFrame, start: dt.date = star.DEFAULT_START, end: dt.date = star.DEFAULT_END,
+                by: tuple[str, ...] = ()) -> DataFrame:
+    """Year-to-date running revenue for every day of the calendar, in each group of ``by``."""
     days = star.dim_date(fact.sparkSession, start, end).select("date", "year")
-    series = days.join(daily, "date", "left")
-    return series.select("date", M.running_ytd("revenue", "year", "date").alias("ytd_revenue"))
+    series = _on_calendar(fact, days, F.col("purchase_date"), "date", by)
+    return series.select(*by, "date", M.running_ytd("revenue", "year", "date", by).alias("ytd_revenue"))
 
 
 # --- rain-effect analysis ---------------------------------------------------

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pluvia.sources import schemas
 
 # Text tokens the marketplace CSV exports use for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+MARKETPLACE_TABLES = (
+    "shop_orders", "order_items", "order_payments", "order_reviews", "customers", "products", "category_names",
+)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,6 +68,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multiline: bool =
     return raw.select(*cols)
 
 
+def import_marketplace_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> None:
+    """Read the seven exports ``<csv_dir>/<table>.csv`` and write them as typed tables into ``out_dir``."""
+    for name in MARKETPLACE_TABLES:
+        table = read_csv_table(spark, f"{csv_dir}/{name}.csv", name, multiline=name == "order_reviews")
+        table.write.parquet(f"{out_dir}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class Sources:
     """The raw inputs of one run, as lazy DataFrames."""
