@@ -21,6 +21,7 @@ from pluvia.llm.common import batches_by_key, saved
 from pluvia.llm.components import component_labels
 
 LEAF = 256
+BALL = 64
 SLACK = 1e-9  # bounds that are closer than this to the threshold are left to the exact comparison
 
 
@@ -33,22 +34,31 @@ class Node:
 
 
 def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """Nested covers of ``points``: each node's children cover it with balls of at most half its radius."""
+    """Nested covers of ``points``: a node's children cover it with balls of at most half its radius.
+
+    Points that such balls hardly gather share one leaf instead: a ball for each of them would prune nothing and
+    the pairs of balls would grow with the square of their number.
+    """
     rows = np.arange(len(points)) if rows is None else rows
     centre = points[rows[0]]
-    away = np.linalg.norm(points[rows] - centre, axis=1)
-    node = Node(rows, centre, float(away.max()))
+    node = Node(rows, centre, float(np.linalg.norm(points[rows] - centre, axis=1).max()))
     if len(rows) <= LEAF or node.radius < SLACK:
         return node
-    left, parts = rows, []
-    while len(left):
+    left, balls, loose, misses = rows, [], [], 0
+    while len(left) and misses < 32:
         near = np.linalg.norm(points[left] - points[left[0]], axis=1) <= node.radius / 2
-        parts.append(left[near])
-        left = left[~near]
-        # Where half the radius covers hardly more than single points, deeper levels would prune nothing.
-        if len(parts) == 32 and len(rows) - len(left) < 32 * 8:
-            return node
-    node.children = [cover_tree(points, part) for part in parts]
+        ball, left = left[near], left[~near]
+        if len(ball) >= BALL:
+            balls.append(ball)
+            misses = 0
+        else:
+            loose.append(ball)
+            misses += 1
+    if balls:
+        node.children = [cover_tree(points, ball) for ball in balls]
+        rest = np.concatenate([*loose, left])
+        if len(rest):
+            node.children.append(Node(rest, centre, node.radius))
     return node
 
 

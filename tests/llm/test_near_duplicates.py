@@ -105,3 +105,14 @@ def test_cover_tree_skips_and_counts_whole_nodes():
     assert tree.children and all(c.radius <= tree.radius / 2 + 1e-12 for c in tree.children)
     links.join(tree, tree)
     assert (links.counts == (points @ points.T >= 0.9).sum(axis=1)).all()
+
+
+def test_cover_tree_keeps_scattered_points_in_one_leaf():
+    r = np.random.default_rng(8)
+    points = np.concatenate([r.normal(size=64) + r.normal(size=(600, 64)) * 0.02, r.normal(size=(1500, 64))])
+    points = r.permutation(points / np.linalg.norm(points, axis=1)[:, None])
+    tree = embedding_links.cover_tree(points)
+    assert 1 < len(tree.children) < 10
+    links = embedding_links.Links(points, np.ones(len(points), np.int64), 0.9)
+    links.join(tree, tree)
+    assert (links.counts == (points @ points.T >= 0.9).sum(axis=1)).all()
