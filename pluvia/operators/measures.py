@@ -151,7 +151,8 @@ def evaluate(fact: DataFrame, names: list[str], by: list[str] | None = None,
     parts = {p: MEASURES[p] for n in names for p in RATIOS.get(n, (n,))}
     result = sliced(fact, slicers).groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     plans = dict.fromkeys((m.freed(context), m.over) for m in parts.values())
-    for freed, over in sorted(plans, key=lambda p: (len(p[0]), str(p))):
+    # The measures that ignore nothing come first: their aggregate has a row for every group.
+    for freed, over in sorted(plans, key=lambda p: (len(p[0]), p[1] or "", sorted(p[0]))):
         group = [m for m in parts.values() if (m.freed(context), m.over) == (freed, over)]
         keys = [c for c in by if c not in freed]
         rows = sliced(fact, {c: v for c, v in slicers.items() if c not in freed})

@@ -114,6 +114,11 @@ def test_measures_override_only_their_own_filters(spark):
     assert got["Inverno", None].total_revenue == 5.0
 
 
+def test_every_dashboard_measure_has_a_value(spark):
+    row = jobs.measures_by_slicer(spark, data_dir("sf0.01")).first()
+    assert len(row) == 20 and all(v is not None for v in row)
+
+
 def test_growth_and_running_revenue_by_group(spark):
     rows = [("S", dt.date(2017, 1, 5), 10.0), ("S", dt.date(2017, 2, 5), 15.0), (None, dt.date(2017, 1, 5), 8.0), ("S", dt.date(2018, 1, 1), 20.0)]
     fact = spark.createDataFrame(rows, "region string, purchase_date date, order_revenue double")

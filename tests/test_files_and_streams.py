@@ -189,7 +189,7 @@ def test_delay_quantiles_within_rank_tolerance(spark):
 
 def test_forecast_coefficients_match_least_squares(spark):
     fact = jobs.order_fact_build(spark, data_dir("sf0.01"))
-    days = forecast.region_days(fact).toPandas()
+    days = forecast.region_days(fact).toPandas().dropna(subset=["temp"])
     coefs = {r.region: r for r in forecast.fit(forecast.region_days(fact)).collect()}
     for region, grp in days.groupby("region"):
         x = np.column_stack([np.ones(len(grp)), grp.temp, grp.rain, grp.weekend])
