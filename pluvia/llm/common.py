@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvia import session
@@ -32,6 +32,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def digest(*parts: Column) -> Column:
+    """(h1, h2): 128 bits of the parts, so that unequal ones don't meet even among trillions."""
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("second"), *parts).alias("h2"))
+
+
 def batches_by_key(batches: Iterator[pa.RecordBatch], key: str, min_rows: int) -> Iterator[pa.Table]:
     """Regroup key-sorted batches into tables of about ``min_rows`` rows that never split a key."""
     held: list[pa.RecordBatch] = []

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _digest(parts: list[Column]) -> Column:
-    """128 bits of the parts, so that unequal windows don't meet even among trillions."""
-    return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("second"), *parts).alias("h2"))
+from pluvia.llm.common import digest
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -28,7 +25,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .select("doc_id", F.posexplode(F.transform(
             F.sequence(F.lit(0), F.size("lines") - window),
             lambda i: F.when(F.exists(F.slice("lines", i + 1, window), lambda x: x != ""),
-                             _digest([F.get("lines", i + k) for k in range(window)])),
+                             digest(*[F.get("lines", i + k) for k in range(window)])),
         )).alias("pos", "h"))
         .where(F.col("h").isNotNull())
         .select("doc_id", "pos", "h.h1", "h.h2")

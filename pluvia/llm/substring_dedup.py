@@ -4,7 +4,8 @@ Sorting every suffix of a corpus would move it many times over. Here only string
 ``length`` bytes always contains the same least-hashed gram at the same place, so strings are dealt out by that gram,
 and grams that occur once are dropped before any text moves. In a task the strings of a gram are ordered as in
 deep-shallow suffix sorting: by their first words with multikey sorting, and where long common prefixes
-remain, with blind tries that keep only the place and byte of each branch.
+remain, with blind tries that keep only the place and byte of each branch. A gram found so often that one task
+can't hold its rows is dealt out further, by the strings themselves.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.llm.common import batches_by_key, texts
+from pluvia.llm.common import batches_by_key, digest, saved, texts
 
 GRAM = 24
 SHALLOW = 16
 ROWS = 50_000
+CROWD = 50_000  # a gram on more rows than this is never brought together in one task
 MIX = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -125,17 +127,42 @@ def repeats_in(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def crowded_repeats(rows: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, end) of the strings in ``rows`` that started earlier, by aggregates and joins only.
+
+    Rows with equal surroundings are folded into the first of them, as tasks do before any exchange; only the
+    strings of what is left are compared one by one.
+    """
+    earliest = F.min(F.struct("doc_id", "at")).alias("first")
+    later = F.struct("doc_id", "at") > F.col("first")
+    same = ["gram", "place", "text"]
+    firsts = rows.groupBy(*same).agg(earliest)
+    strings = firsts.select(
+        F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("from"),
+        F.posexplode(F.transform(
+            F.sequence(F.lit(0), F.octet_length("text") - length),
+            lambda i: digest(F.substring(F.col("text"), i + 1, F.lit(length))),
+        )).alias("step", "h"),
+    ).select("doc_id", (F.col("from") + F.col("step")).alias("at"), "h.h1", "h.h2")
+    repeats = strings.groupBy("h1", "h2").agg(earliest, F.count("*").alias("n")).where("n > 1")
+    return (
+        rows.join(firsts, same).where(later)
+        .select("doc_id", F.col("at").alias("start"), (F.col("at") + F.octet_length("text")).alias("end"))
+        .union(strings.join(repeats, ["h1", "h2"]).where(later)
+               .select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
+    )
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): each whole text without its repeated bytes.
 
     Texts are read as UTF-8 bytes, null as empty. A byte goes if a string of ``length`` bytes that covers it also
     starts earlier: in a document with a smaller doc_id or further up in the same one. Strings are judged on the
     input, not on what is left. ``kept`` holds the remaining bytes (binary, as a cut may split a character) and
     n_spans the number of removed runs. Texts shorter than ``length`` stay whole. doc_id must be unique; other
-    columns are ignored.
+    columns are ignored. Grams on more than ``crowd`` rows go through ``crowded_repeats``, with the same result.
     """
-    # One exchange of the texts by doc_id serves all three passes over them.
-    bodies = texts(docs).where(F.col("doc_id").isNotNull()).repartition("doc_id")
+    bodies = texts(docs).where(F.col("doc_id").isNotNull())
     firsts = (
         texts(docs).where(F.length("text") > 0).groupBy(F.sha2("text", 256).alias("digest"))
         .agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(True).alias("is_first"))
@@ -156,11 +183,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
                 data = text.encode()
-                gram, at, n, place = ([m[c] for m in marks] for c in ("gram", "at", "n", "place"))
+                gram, at, n, place, crowded = ([m[c] for m in marks] for c in ("gram", "at", "n", "place", "crowded"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram), pa.array([doc_id] * len(at)), *(pa.array(x, pa.int32()) for x in (at, n, place)),
-                     pa.array([data[a:a + k + length - 1] for a, k in zip(at, n)], pa.binary())],
-                    ["gram", "doc_id", "at", "n", "place", "text"])
+                     pa.array(crowded), pa.array([data[a:a + k + length - 1] for a, k in zip(at, n)], pa.binary())],
+                    ["gram", "doc_id", "at", "n", "place", "crowded", "text"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches_by_key(batches, "gram", ROWS):
@@ -190,17 +217,16 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     fields = "gram long, doc_id long, at int, n int, place int"
-    of_gram = Window.partitionBy("gram").orderBy("doc_id", "at")
-    marks = (
-        originals.mapInArrow(find, fields)
-        .withColumn("shared", F.lag("at").over(of_gram).isNotNull() | F.lead("at").over(of_gram).isNotNull())
-        .where("shared")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at", "n", "place")).alias("marks"))
-    )
+    found = saved(originals.mapInArrow(find, fields), "substring_grams")
+    counts = found.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
+    mark = F.struct("gram", "at", "n", "place", (F.col("rows") > crowd).alias("crowded"))
+    marks = found.join(counts, "gram").groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
+    placed = saved(bodies.join(marks, "doc_id").mapInArrow(surround, fields + ", crowded boolean, text binary"), "substring_surroundings")
     spans = (
-        bodies.join(marks, "doc_id").mapInArrow(surround, fields + ", text binary")
+        placed.where("not crowded").drop("crowded")
         .repartition("gram").sortWithinPartitions("gram", "doc_id", "at")
         .mapInArrow(sort, "doc_id long, start int, end int")
+        .union(crowded_repeats(placed.where("crowded"), length))
         .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
     return (

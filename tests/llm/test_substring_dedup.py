@@ -24,10 +24,10 @@ def expected(texts, length):
     return out
 
 
-def check(docs, length=100):
+def check(docs, length=100, **options):
     texts = {r.doc_id: r.text for r in docs.collect()}
     want = expected(texts, length)
-    got = substring_dedup.remove_repeats(docs, length).collect()
+    got = substring_dedup.remove_repeats(docs, length, **options).collect()
     assert len(got) == len(texts)
     for r in got:
         kept, runs = want[r.doc_id]
@@ -49,6 +49,15 @@ def test_invented_texts(spark, seed):
     check(documents(spark, texts, kept="clash", at=1))
 
 
+def test_common_grams_are_dealt_out_by_their_strings(spark):
+    r = random.Random(5)
+    passage = "".join(r.choices("abcdef é", k=260))
+    around = ["".join(r.choices("ghijkl ", k=r.randrange(150))) for _ in range(80)]
+    texts = [a + passage[r.randrange(3) * 20:] + b for a, b in zip(around, around[1:])]
+    for crowd in (0, 5, 60):
+        check(documents(spark, [*texts, *invented_texts(6, 40), "abcabcabc" * 60]), crowd=crowd)
+
+
 def test_given_documents(spark):
     check(given_documents(spark).limit(200))
 
