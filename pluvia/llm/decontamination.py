@@ -27,21 +27,22 @@ def item_windows(benchmark: DataFrame, n: int) -> DataFrame:
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, broadcast_grams: int = 2_000_000) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, broadcast_bytes: int = 100_000_000) -> DataFrame:
     """(doc_id, n_words, n_hit, items): how many words of each document lie in a benchmark n-gram.
 
     A document word inside any occurrence of an item's window is hit; ``items`` lists, sorted as strings, the
     item_ids with occurring windows. The document's windows are joined with the benchmark's on their whole text,
-    so each hit is verified by the join itself. The benchmark's windows are broadcast up to ``broadcast_grams``
-    of them, and joined by a shuffle beyond that. Null and empty texts have no words; an empty benchmark hits
+    so each hit is verified by the join itself. The benchmark's windows are broadcast up to ``broadcast_bytes``
+    of text, and joined by a shuffle beyond that. Null and empty texts have no words; an empty benchmark hits
     nothing; rows sharing a doc_id are reported together.
     """
     grams = item_windows(benchmark, n).groupBy("len", "gram").agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
-    lengths, total = grams.agg(F.sort_array(F.collect_set("len")), F.count("*")).first()
+    size = F.octet_length("gram") + F.octet_length(F.array_join("item_ids", ","))
+    lengths, total = grams.agg(F.sort_array(F.collect_set("len")), F.coalesce(F.sum(size), F.lit(0))).first()
     # One entry without words for each document keeps documents without hits in the result.
     marker = grams.sparkSession.createDataFrame([(0, "", [])], "len int, gram string, item_ids array<string>")
     keys = grams.union(marker)
-    keys = F.broadcast(keys) if total <= broadcast_grams else keys
+    keys = F.broadcast(keys) if total <= broadcast_bytes else keys
 
     def runs(size: int) -> Column:
         if size == 0:

@@ -26,13 +26,13 @@ def expected(text, items, n=10):
     return len(w), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("broadcast_grams", [1_000_000, 0])
-def test_hits_equal_a_plain_scan(spark, broadcast_grams):
+@pytest.mark.parametrize("broadcast_bytes", [1_000_000, 0])
+def test_hits_equal_a_plain_scan(spark, broadcast_bytes):
     texts = invented_texts(2, 60) + ["Say: HELLO, été!", "hello été"]
     passages = [t for t in texts[10:60:9]] + ["Hello été", None, "", "!!", texts[20]]
     items = dict(enumerate(passages))
     benchmark = spark.createDataFrame([(i, t, 1) for i, t in items.items()], "item_id long, text string, len int")
-    got = decontamination.contamination(documents(spark, texts, items="clash", len=3), benchmark, broadcast_grams=broadcast_grams)
+    got = decontamination.contamination(documents(spark, texts, items="clash", len=3), benchmark, broadcast_bytes=broadcast_bytes)
     for r in got.collect():
         assert (r.n_words, r.n_hit, r["items"]) == expected(texts[r.doc_id], items), texts[r.doc_id]
     assert got.count() == len(texts)
