@@ -181,6 +181,18 @@ def export_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return link_audit.export_link_audit(load_sources(spark, base_dir))
 
 
+def weather_demand_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each kind of weather changes a city's number of orders, days without sales included.
+
+    The orders per city and day are few rows but used twice, so they are written once.
+    """
+    src = load_sources(spark, base_dir)
+    fact = _fact(spark, base_dir, "region", "customer_city", "purchase_date").where(F.col("customer_city").isNotNull())
+    sales = fact.groupBy("region", "customer_city", "purchase_date").agg(F.count(F.lit(1)).alias("orders"))
+    first, last = order_plans.purchase_date_bounds(src).first()
+    return reports.weather_demand_effect(session.saved(sales, "weather_demand_effect"), fact_plans.daily_weather(src), first, last)
+
+
 def category_mean_rain(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.category_mean_rain(_fact(spark, base_dir, "region", "main_category", "rain_mm"))
 

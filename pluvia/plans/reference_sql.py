@@ -233,6 +233,24 @@ OVER_TABLES: dict[str, str] = {
 }
 
 
+# Over the fact and the classified weather days.
+WEATHER_DEMAND_EFFECT = """
+    places AS (SELECT DISTINCT region, customer_city FROM fact WHERE customer_city IS NOT NULL),
+    sold AS (SELECT region, customer_city, purchase_date, count(*) AS n FROM fact GROUP BY ALL),
+    place_days AS (
+        SELECT p.region, p.customer_city, w.date, w.weather_category, coalesce(s.n, 0) AS n
+        FROM places p JOIN weather w ON w.city = p.customer_city
+        LEFT JOIN sold s ON s.region = p.region AND s.customer_city = p.customer_city AND s.purchase_date = w.date
+        WHERE w.date >= (SELECT min(purchase_date) FROM fact) AND w.date <= (SELECT max(purchase_date) FROM fact)),
+    months AS (SELECT region, customer_city, year(date) AS y, month(date) AS m, avg(n) AS normal FROM place_days GROUP BY ALL)
+    SELECT d.region, d.weather_category, count(*) AS place_days, CAST(sum(d.n) AS BIGINT) AS orders,
+           sum(m.normal) AS expected_orders,
+           CASE WHEN sum(m.normal) > 0 THEN (sum(d.n) / sum(m.normal) - 1) * 100 END AS effect_pct
+    FROM place_days d JOIN months m ON m.region = d.region AND m.customer_city = d.customer_city
+        AND m.y = year(d.date) AND m.m = month(d.date)
+    GROUP BY d.region, d.weather_category"""
+
+
 def _weather_days_sql() -> str:
     """Decoded and classified daily weather, cut out of the fact statement."""
     sql = fact_sql()
@@ -258,4 +276,5 @@ def all_queries() -> dict[str, str]:
         "'open_meteo' AS source FROM weather"
     )
     out["weather_day_classes"] = days + "\nSELECT city, date, weather_desc, weather_category FROM weather"
+    out["weather_demand_effect"] = f"{days},\nfact AS ({fact}),\n{WEATHER_DEMAND_EFFECT}"
     return out

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvia.functions import rules
@@ -75,6 +75,27 @@ def measures_by_slicer(fact: DataFrame, by: tuple[str, ...] = ("season", "is_rai
     return M.evaluate(fact, SLICER_MEASURES, list(by), slicers).withColumnRenamed("revenue_per_order_kpi", "revenue_per_order")
 
 
+def weather_demand_effect(sales: DataFrame, days: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Orders under each kind of weather against the same city's normal day in that month, per region.
+
+    ``sales`` holds the orders per region, customer_city and purchase_date; ``days`` the weather_category of every
+    customer_city and date. Days from ``first`` to ``last`` count whether anything was sold or not. The normal day
+    is the city's mean over its days of that month, so a region's expected orders add up to its orders.
+    """
+    place = ["region", "customer_city"]
+    open_days = days.where(F.col("date").between(F.lit(first), F.lit(last))).select("customer_city", "date", "weather_category")
+    sold = sales.select(*place, F.col("purchase_date").alias("date"), "orders")
+    per_day = (
+        sales.select(*place).distinct().join(open_days, "customer_city")
+        .join(sold, [*place, "date"], "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+        .withColumn("normal", F.avg("orders").over(Window.partitionBy(*place, F.trunc("date", "month"))))
+    )
+    expected = F.col("expected_orders")
+    return per_day.groupBy("region", "weather_category").agg(
+        _n().alias("place_days"), F.sum("orders").alias("orders"), F.sum("normal").alias("expected_orders"),
+    ).withColumn("effect_pct", F.when(expected > 0, (F.col("orders") / expected - 1) * 100))
+
+
 def category_rain_lift(fact: DataFrame) -> DataFrame:
     """Revenue on rainy versus non-rainy purchase days and the lift, per product macro group."""
     grouped = fact.withColumn("category_group", rules.category_group(F.col("main_category")))
