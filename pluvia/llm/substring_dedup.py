@@ -10,14 +10,14 @@ can't hold its rows is dealt out further, by the strings themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.llm.common import batches_by_key, digest, saved, texts
+from pluvia.llm.common import batches_by_key, digest, texts
 
 GRAM = 24
 SHALLOW = 16
@@ -162,7 +162,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
     n_spans the number of removed runs. Texts shorter than ``length`` stay whole. doc_id must be unique; other
     columns are ignored. Grams on more than ``crowd`` rows go through ``crowded_repeats``, with the same result.
     """
-    bodies = texts(docs).where(F.col("doc_id").isNotNull())
+    # One exchange of the texts by doc_id serves all passes over them.
+    bodies = texts(docs).where(F.col("doc_id").isNotNull()).repartition("doc_id")
     firsts = (
         texts(docs).where(F.length("text") > 0).groupBy(F.sha2("text", 256).alias("digest"))
         .agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(True).alias("is_first"))
@@ -183,11 +184,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
         for batch in batches:
             for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
                 data = text.encode()
-                gram, at, n, place, crowded = ([m[c] for m in marks] for c in ("gram", "at", "n", "place", "crowded"))
+                gram, at, n, place = ([m[c] for m in marks] for c in ("gram", "at", "n", "place"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram), pa.array([doc_id] * len(at)), *(pa.array(x, pa.int32()) for x in (at, n, place)),
-                     pa.array(crowded), pa.array([data[a:a + k + length - 1] for a, k in zip(at, n)], pa.binary())],
-                    ["gram", "doc_id", "at", "n", "place", "crowded", "text"])
+                     pa.array([data[a:a + k + length - 1] for a, k in zip(at, n)], pa.binary())],
+                    ["gram", "doc_id", "at", "n", "place", "text"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches_by_key(batches, "gram", ROWS):
@@ -217,16 +218,20 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     fields = "gram long, doc_id long, at int, n int, place int"
-    found = saved(originals.mapInArrow(find, fields), "substring_grams")
+    found = originals.mapInArrow(find, fields)
     counts = found.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
     mark = F.struct("gram", "at", "n", "place", (F.col("rows") > crowd).alias("crowded"))
     marks = found.join(counts, "gram").groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
-    placed = saved(bodies.join(marks, "doc_id").mapInArrow(surround, fields + ", crowded boolean, text binary"), "substring_surroundings")
+
+    def placed(which: Callable[[Column], Column]) -> DataFrame:
+        chosen = marks.withColumn("marks", F.filter("marks", which)).where(F.size("marks") > 0)
+        return bodies.join(chosen, "doc_id").mapInArrow(surround, fields + ", text binary")
+
     spans = (
-        placed.where("not crowded").drop("crowded")
+        placed(lambda m: ~m["crowded"])
         .repartition("gram").sortWithinPartitions("gram", "doc_id", "at")
         .mapInArrow(sort, "doc_id long, start int, end int")
-        .union(crowded_repeats(placed.where("crowded"), length))
+        .union(crowded_repeats(placed(lambda m: m["crowded"]), length))
         .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
     return (
