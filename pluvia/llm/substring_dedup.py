@@ -22,7 +22,7 @@ from pluvia.llm.common import batches_by_key, digest, texts
 GRAM = 24
 SHALLOW = 16
 ROWS = 50_000
-CROWD = 50_000  # a gram on more rows than this is never brought together in one task
+CROWD = 50_000  # the texts around a gram on more rows than this never meet in one task
 MIX = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
