@@ -50,6 +50,15 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return h[at[first]], first, np.diff(np.append(first, len(at))), at[first] - first
 
 
+def packed(at: np.ndarray, n: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A run's start, length and gram place in one number, to move less; n and place stay below 4096."""
+    return at.astype(np.int64) << 24 | n.astype(np.int64) << 12 | place.astype(np.int64)
+
+
+def unpacked(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return run >> 24, run >> 12 & 4095, run & 4095
+
+
 def repeated(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
     """Which strings of ``length`` bytes equal an earlier one of the same group; ``groups`` ascend."""
     words = _words(data, ">u8")
@@ -177,17 +186,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
                 if len(data) >= length:
                     gram, at, n, place = anchors(data, length)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(gram.view(np.int64)), pa.array(np.full(len(at), doc_id)), *(pa.array(x.astype(np.int32)) for x in (at, n, place))],
-                        ["gram", "doc_id", "at", "n", "place"])
+                        [pa.array(gram.view(np.int64)), pa.array(np.full(len(at), doc_id)), pa.array(packed(at, n, place))],
+                        ["gram", "doc_id", "run"])
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
                 data = text.encode()
-                gram, at, n, place = ([m[c] for m in marks] for c in ("gram", "at", "n", "place"))
+                at, n, place = unpacked(np.array([m["run"] for m in marks]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram), pa.array([doc_id] * len(at)), *(pa.array(x, pa.int32()) for x in (at, n, place)),
-                     pa.array([data[a:a + k + length - 1] for a, k in zip(at, n)], pa.binary())],
+                    [pa.array([m["gram"] for m in marks]), pa.array(np.full(len(at), doc_id)), *(pa.array(x, pa.int32()) for x in (at, n, place)),
+                     pa.array([data[a:a + k + length - 1] for a, k in zip(at.tolist(), n.tolist())], pa.binary())],
                     ["gram", "doc_id", "at", "n", "place", "text"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,15 +226,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    fields = "gram long, doc_id long, at int, n int, place int"
-    found = originals.mapInArrow(find, fields)
+    found = originals.mapInArrow(find, "gram long, doc_id long, run long")
     counts = found.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
-    mark = F.struct("gram", "at", "n", "place", (F.col("rows") > crowd).alias("crowded"))
-    marks = found.join(counts, "gram").groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
+    # Inverted keys are new to Spark, so it moves the few counts once more instead of joining right on the aggregate.
+    # Only then can adaptive execution split the rows of a very common gram over several tasks.
+    counts = counts.select(F.bitwise_not("gram").alias("inverse"), "rows")
+    mark = F.struct("gram", "run", (F.col("rows") > crowd).alias("crowded"))
+    marks = (
+        found.join(counts, F.bitwise_not("gram") == F.col("inverse"))
+        .groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
+    )
 
     def placed(which: Callable[[Column], Column]) -> DataFrame:
         chosen = marks.withColumn("marks", F.filter("marks", which)).where(F.size("marks") > 0)
-        return bodies.join(chosen, "doc_id").mapInArrow(surround, fields + ", text binary")
+        return bodies.join(chosen, "doc_id").mapInArrow(
+            surround, "gram long, doc_id long, at int, n int, place int, text binary")
 
     spans = (
         placed(lambda m: ~m["crowded"])
