@@ -349,11 +349,9 @@ def stream_order_fact(spark: SparkSession, base_dir: str, root: str | None = Non
 def stream_city_day_revenue(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Running orders and revenue per city and day as order rows land."""
     paths = _stream_paths(spark, "stream_city_day_revenue", root)
-    src = load_sources(spark, base_dir)
-    children = streams.order_children(spark, src, os.path.join(paths.root, "children"))
     landed = streams.read_table_landing(spark, base_dir, "shop_orders")
-    streams.run_until_caught_up(streams.start_city_day_revenue(landed, children, src, paths))
-    return streams.city_day_revenue_view(spark, paths)
+    streams.run_until_caught_up(streams.start_city_day_revenue(landed, paths))
+    return streams.city_day_revenue_view(spark, load_sources(spark, base_dir), paths)
 
 
 def sales_weather_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

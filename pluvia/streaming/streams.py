@@ -195,19 +195,24 @@ def order_fact_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.sink).select(*fact_plans.FACT_COLUMNS)
 
 
-def start_city_day_revenue(landed_orders: DataFrame, children: DataFrame, src: Sources, paths: StreamPaths,
-                           available_now: bool = True) -> StreamingQuery:
-    """Append (city, day, order, revenue) for each delivered order the first time it lands."""
-    base = _stream_order_base(landed_orders, children, src.customers)
-    rows = base.select(
-        "order_id", "customer_city", F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_revenue"
+def start_city_day_revenue(landed_orders: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Append (order, customer, day) for each delivered order the first time it lands.
+
+    No other table is read here, so a micro-batch costs as much as its own rows, however long the history is.
+    """
+    rows = _new_delivered(landed_orders).select(
+        "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_date")
     )
     return _append(rows, paths, "city_day_revenue", available_now)
 
 
-def city_day_revenue_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Running delivered orders and revenue per city and purchase day."""
-    rows = spark.read.parquet(paths.sink)
+def city_day_revenue_view(spark: SparkSession, src: Sources, paths: StreamPaths) -> DataFrame:
+    """Running delivered orders and revenue per city and purchase day, with the order lines and customers as of now."""
+    rows = (
+        spark.read.parquet(paths.sink)
+        .join(rollups.revenue_per_order(src.order_items).select("order_id", "order_revenue"), "order_id", "left")
+        .join(src.customers.select("customer_id", "customer_city"), "customer_id", "left")
+    )
     return rows.groupBy("customer_city", "purchase_date").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("order_revenue").alias("revenue")
     )

@@ -148,16 +148,14 @@ def test_stream_geocode_cache_any_arrival_order(spark, scratch):
 
 def test_stream_city_day_revenue_counts_each_order_once(spark, scratch):
     base = data_dir("sf0.01")
-    src = load_sources(spark, base)
     landing = os.path.join(scratch, "landing")
     chunks = _land_in_pieces(spark, os.path.join(base, "shop_orders.parquet"), landing, pieces=2)
     paths = streams.StreamPaths(os.path.join(scratch, "stream"))
-    children = streams.order_children(spark, src, os.path.join(scratch, "children"))
     for i, chunk in enumerate(chunks):
         _write_piece(chunk, landing, i)
         landed = streams.read_landing(spark, landing, schemas.SHOP_ORDERS)
-        streams.run_until_caught_up(streams.start_city_day_revenue(landed, children, src, paths))
-    got = {(r[0], r[1]): (r[2], r[3]) for r in streams.city_day_revenue_view(spark, paths).collect()}
+        streams.run_until_caught_up(streams.start_city_day_revenue(landed, paths))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in streams.city_day_revenue_view(spark, load_sources(spark, base), paths).collect()}
     want = {(r[0], r[1]): (r[2], r[3]) for r in
             jobs.city_day_sales_weather(spark, base).select("customer_city", "purchase_date", "orders", "revenue").collect()}
     assert got.keys() == want.keys()
