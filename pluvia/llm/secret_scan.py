@@ -1,4 +1,5 @@
-"""Credentials in texts: long mixed tokens are candidates, and a random forest removes the false positives.
+"""Credentials in texts: long mixed tokens and values given to a credential's name are candidates, and a random forest
+removes the false positives.
 
 The forest sees a candidate's length, its transitions between kinds of characters, how much of it dictionary words
 cover, whether it looks like part of a path, and the words next to it. It learns from findings that people or rules
@@ -20,8 +21,13 @@ from pyspark.sql import functions as F
 
 from pluvia.llm.common import saved, texts
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{16,512}(?![A-Za-z0-9+/_=.-])")
-CREDENTIAL = re.compile(r"(?i)token|secret|passw|pwd|api.?key|access.?key|private|auth|bearer|credential")
+# Possessive repeats read a run once, however long it is.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*+[0-9])[A-Za-z0-9+/_=.-]{16,}+")
+CREDENTIAL = re.compile(r"(?i)token|secret|pass(?:w|phrase|code|_|\b)|pwd|api.?key|access.?key|private|auth(?!or(?!i))|bearer|credential")
+NAME = re.compile(r"""(?i)(?<![a-z0-9_.-])((?:(?:api|access|private) )?+[a-z0-9_.-]++)(?:\\?["'])?[ \t]*+(?:[:=]=?>?|>)[ \t]*+""")
+# In quotes up to the closing one, else up to a separator, without the brackets and full stops behind it.
+VALUE = re.compile(
+    r"""(?i)(\\?["'])(?!\1)(?:(?:bearer|basic) +)?+([^\n]+?)(?<!\\)\1|(?:(?:bearer|basic) +)?+([^\s"',;&<>()\[\]{}](?:[^\s"',;&<>]*[^\s"',;&<>()\[\]{}.])?)""")
 HARMLESS = re.compile(r"(?i)commit|sha\d*|md5|checksum|digest|hash|uuid|guid|etag|revision|order|invoice|isbn|card|phone|version")
 WORDS = re.compile(r"[A-Za-z]{4,}")
 NEAR = 32
@@ -48,18 +54,31 @@ def features(value: str, before: str, after: str, dictionary: frozenset[str]) ->
     ]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of all long tokens and of the values given to credentials' names; of equal starts the latter count."""
+    spans, at = {m.start(): m.end() for m in TOKEN.finditer(text)}, 0
+    while name := NAME.search(text, at):
+        at = name.end()
+        if CREDENTIAL.search(name[1]) and (value := VALUE.match(text, at)):
+            start, spans[start] = value.span(value.lastindex)
+            at = value.end()
+    return sorted(spans.items())
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, value, before, after): long tokens with a digit, and the text next to them.
+    """(doc_id, start, end, value, before, after): every candidate, and the text next to it.
 
-    Offsets count code points, end exclusive. A null or empty text has none.
+    Candidates are tokens of 16 characters or more with a digit, and values of any length and kind that are assigned
+    to a credential's name, which may hold further ones. Offsets count code points, end exclusive. A null or empty text
+    has none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [
-                (doc_id, m.start(), m.end(), m.group(), text[max(0, m.start() - NEAR):m.start()], text[m.end():m.end() + NEAR])
+                (doc_id, start, end, text[start:end], text[max(0, start - NEAR):start], text[end:end + NEAR])
                 for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")))
-                for m in CANDIDATE.finditer(text)
+                for start, end in candidates(text)
             ]
             columns = list(zip(*out)) or [[]] * 6
             types = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string()]

@@ -68,7 +68,20 @@ def test_candidates_and_training_without_labels(spark):
     # The value is invented.
     docs = documents(spark, ["key = 'abcdefgh12345678xyz'", None, "", "plain words only", "9" * 600], value="clash")
     found = secret_scan.find_candidates(docs)
-    assert [(r.doc_id, r.value, r.start, r.end) for r in found.collect()] == [(0, "abcdefgh12345678xyz", 7, 26)]
+    assert [(r.doc_id, r.value, r.start, r.end) for r in found.collect()] == [(0, "abcdefgh12345678xyz", 7, 26), (4, "9" * 600, 0, 600)]
     none = spark.createDataFrame([], "value string, before string, after string, is_secret boolean")
-    assert [r.is_secret for r in secret_scan.scan_secrets(found, none).collect()] == [True]
+    assert [r.is_secret for r in secret_scan.scan_secrets(found, none).collect()] == [True, True]
     assert secret_scan.find_candidates(documents(spark, [])).count() == 0
+
+
+def test_candidates_of_any_length_and_kind(spark):
+    # All values are invented.
+    signed = "eyJ" + "aB3_" * 300 + "." + "x-9" * 200
+    cases = {
+        f"got {signed} back": [signed], "password = 'hunter'": ["hunter"], 'db_password: "correct horse!"': ["correct horse!"],
+        "api key: abc.": ["abc"], '{"Authorization": "Bearer ab.cd"}': ["ab.cd"], "<secret>four</secret>": ["four"],
+        "GET /?token=abc&page=1": ["abc"], "Author: Smith, pages: 12": [], "secret: '' or 'x'": [],
+        "token = 'see 0123456789abcdef'": ["see 0123456789abcdef", "0123456789abcdef"],
+    }
+    found = secret_scan.find_candidates(documents(spark, list(cases))).orderBy("doc_id", "start").collect()
+    assert [[r.value for r in found if r.doc_id == i] for i in range(len(cases))] == list(cases.values())
