@@ -2,7 +2,7 @@
 removes the false positives.
 
 The forest sees a candidate's length, its transitions between kinds of characters, how much of it dictionary words
-cover, whether it looks like part of a path, and the words next to it. It learns from findings that people or rules
+cover, whether it looks like part of a path or of a sentence, and the words next to it. It learns from findings that people or rules
 have labelled.
 """
 
@@ -25,13 +25,14 @@ from pluvia.llm.common import saved, texts
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*+[0-9])[A-Za-z0-9+/_=.-]{16,}+")
 CREDENTIAL = re.compile(r"(?i)token|secret|pass(?:w|phrase|code|_|\b)|pwd|api.?key|access.?key|private|auth(?!or(?!i))|bearer|credential")
 NAME = re.compile(r"""(?i)(?<![a-z0-9_.-])((?:(?:api|access|private) )?+[a-z0-9_.-]++)(?:\\?["'])?[ \t]*+(?:[:=]=?>?|>)[ \t]*+""")
+LEADING_NAME = re.compile(r"[A-Za-z_.-][A-Za-z0-9_.-]*+=(?!=|$)")
 # In quotes up to the closing one, else up to a separator, without the brackets and full stops behind it.
 VALUE = re.compile(
     r"""(?i)(\\?["'])(?!\1)(?:(?:bearer|basic) +)?+([^\n]+?)(?<!\\)\1|(?:(?:bearer|basic) +)?+([^\s"',;&<>()\[\]{}](?:[^\s"',;&<>]*[^\s"',;&<>()\[\]{}.])?)""")
 HARMLESS = re.compile(r"(?i)commit|sha\d*|md5|checksum|digest|hash|uuid|guid|etag|revision|order|invoice|isbn|card|phone|version")
 WORDS = re.compile(r"[A-Za-z]{4,}")
 NEAR = 32
-FEATURES = ["length", "digits", "upper", "entropy", "transitions", "dictionary", "path", "credential", "harmless", "assigned", "hex"]
+FEATURES = ["length", "digits", "upper", "entropy", "transitions", "dictionary", "path", "credential", "harmless", "assigned", "hex", "prose"]
 
 
 def features(value: str, before: str, after: str, dictionary: frozenset[str]) -> list[float]:
@@ -49,14 +50,18 @@ def features(value: str, before: str, after: str, dictionary: frozenset[str]) ->
         float("/" in value or "\\" in before[-2:] or re.search(r"\.\w{2,4}$", value) is not None or "://" in before[-12:]),
         float(CREDENTIAL.search(before) is not None),
         float(HARMLESS.search(before) is not None),
-        float(re.search(r"[=:]\s*[\"']?$", before) is not None) + float(after[:1] in ("'", '"') and after != ""),
+        float(re.search(r"(?i)[=:>]\s*[\"']?(?:(?:bearer|basic) +)?$", before) is not None) + float(after[:1] in ("'", '"') and after != ""),
         float(re.fullmatch(r"[0-9a-fA-F]+", value) is not None),
+        float(re.fullmatch(r"[A-Z]?[a-z]+", value) is not None and re.match(r" +\w", after) is not None),
     ]
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of all long tokens and of the values given to credentials' names; of equal starts the latter count."""
-    spans, at = {m.start(): m.end() for m in TOKEN.finditer(text)}, 0
+    spans, at = {}, 0
+    for token in TOKEN.finditer(text):
+        name = LEADING_NAME.match(text, *token.span())
+        spans[name.end() if name else token.start()] = token.end()
     while name := NAME.search(text, at):
         at = name.end()
         if CREDENTIAL.search(name[1]) and (value := VALUE.match(text, at)):

@@ -79,7 +79,7 @@ def test_candidates_of_any_length_and_kind(spark):
     signed = "eyJ" + "aB3_" * 300 + "." + "x-9" * 200
     cases = {
         f"got {signed} back": [signed], "password = 'hunter'": ["hunter"], 'db_password: "correct horse!"': ["correct horse!"],
-        "api key: abc.": ["abc"], '{"Authorization": "Bearer ab.cd"}': ["ab.cd"], "<secret>four</secret>": ["four"],
+        "api key: abc.": ["abc"], "API_KEY=abcdefgh12345678": ["abcdefgh12345678"], '{"Authorization": "Bearer ab.cd"}': ["ab.cd"], "<secret>four</secret>": ["four"],
         "GET /?token=abc&page=1": ["abc"], "Author: Smith, pages: 12": [], "secret: '' or 'x'": [],
         "token = 'see 0123456789abcdef'": ["see 0123456789abcdef", "0123456789abcdef"],
     }
