@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Characters of an account number, without spaces, by its country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|CR|HR|LI|LV",
+    22: "BG|BH|DE|GB|GE|IE|ME|RS|VA", 23: "AE|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD", 28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = "(?:" + "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])"
+
 # Kinds in the order of their reports. A pattern starts where the last match ended or outside a run of its own
 # characters, so a long run is read once; possessive repeats keep it from being read again.
 PATTERNS = {
@@ -12,7 +21,8 @@ PATTERNS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9](?:[\x20().-]*+[0-9]){8,}+",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    # Only the start, so that a number behind a look-alike is found too.
+    "iban": rf"(?<![A-Za-z0-9])(?={ACCOUNT})[A-Z]{{2}}[0-9]{{2}}",
     "ssn": r"(?<![A-Za-z0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9-])",
 }
 BASE = ("email", "ip", "card", "phone")
@@ -67,13 +77,25 @@ def _confirmed(kind: str, m: Column) -> Column:
         return F.when(F.length(_digits(m)).between(13, 19), _luhn(_digits(m))).otherwise(False)
     if kind == "phone":
         return F.length(_digits(m)).between(9, 15)
-    if kind == "iban":
-        return _mod97(m)
     if kind == "ssn":
         return ~m.rlike("^(?:000|666|9..)|-00-|-0000$")
     return F.lit(True)
 
 
+def _whole_accounts(starts: Column) -> Column:
+    """The valid account numbers that begin at ``starts``; of overlapping ones the first counts."""
+
+    def whole(s: Column) -> Column:
+        match = F.regexp_extract(F.substring(F.col("text"), s["start"] + 1, F.lit(2 * max(ACCOUNT_LENGTHS))), f"^{ACCOUNT}", 0)
+        return F.struct(s["start"].alias("start"), (s["start"] + F.length(match)).alias("end"), match.alias("match"))
+
+    def add(out: Column, s: Column) -> Column:
+        return F.when((F.size(out) == 0) | (F.element_at(out, -1)["end"] <= s["start"]), F.concat(out, F.array(s))).otherwise(out)
+
+    valid = F.filter(F.transform(starts, whole), lambda s: _mod97(s["match"]))
+    return F.aggregate(valid, F.array().cast("array<struct<start:int,end:int,match:string>>"), add)
+
+
 def _spans(kind: str) -> Column:
     """The confirmed spans of one kind: gaps between matches and the matches' lengths give the offsets."""
     pattern = F.lit(PATTERNS[kind])
@@ -90,6 +112,8 @@ def _spans(kind: str) -> Column:
 
     pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
     placed = F.aggregate(pairs, start, place, lambda acc: acc["out"])
+    if kind == "iban":
+        placed = _whole_accounts(placed)
 
     def scored(s: Column) -> Column:
         left = F.greatest(s["start"] - WINDOW, F.lit(0))

@@ -57,6 +57,16 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert kinds == [["iban"], [], ["ssn"], []]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # The number is a published example.
+    spaced, plain = "DE89 3704 0044 0532 0130 00", "DE89370400440532013000"
+    cases = {f"{spaced} Please pay": spaced, f"{plain} Amount 5": plain, f"😀 {spaced} BIC COBADEFF": spaced, f"AT12 {spaced} 7": spaced,
+             f"{plain}0": None, "GB82 WEST 1234 5698 7654 32 NOW": "GB82 WEST 1234 5698 7654 32"}
+    found = personal_data.find_personal_data(documents(spark, list(cases))).orderBy("doc_id").collect()
+    got = [[t[s.start:s.end] for s in r.spans if s.kind == "iban"] for t, r in zip(cases, found)]
+    assert got == [[v] if v else [] for v in cases.values()]
+
+
 def test_mask_replaces_spans(spark):
     docs = documents(spark, ["call +1 212 555 0100 or a@b.co now", "", None])
     masked = docs.join(personal_data.find_personal_data(docs), "doc_id").orderBy("doc_id").select(personal_data.mask(F.col("text"), F.col("spans")))
