@@ -172,7 +172,7 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = 50_000) -> D
     """(doc_id, ids): the piece ids of every whole text, as the model's library encodes it.
 
     Texts of up to ``chunk_chars`` characters are encoded where they are read; longer ones are cut and spread over
-    the cluster. A null or empty text has no ids. doc_id must name one row among the long texts.
+    the cluster. A null or empty text has no ids. Every row is encoded on its own, also if its doc_id is null or repeated.
     """
     rows = texts(docs)
     long = F.length("text") > chunk_chars
@@ -187,13 +187,13 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = 50_000) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margin = codec(model).longest
         for batch in batches:
-            for doc_id, text in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "text"))):
+            for row, doc_id, text in zip(*(batch.column(n).to_pylist() for n in ("row", "doc_id", "text"))):
                 text = spaced(text)
                 marks = cuts(text, chunk_chars)
                 out = []
                 for k, ((left, free_left), (right, free_right)) in enumerate(zip(marks, marks[1:])):
                     low = max(0, left - margin)
-                    out.append((doc_id, k, text[low:right + margin], left - low, right - low, free_left, free_right))
+                    out.append((row, doc_id, k, text[low:right + margin], left - low, right - low, free_left, free_right))
                 yield pa.RecordBatch.from_pylist([dict(zip(CHUNK, r)) for r in out], schema=CHUNK_ARROW)
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,14 +201,14 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = 50_000) -> D
         for batch in batches:
             for r in batch.to_pylist():
                 m = transfer(c, r["text"], r["left"], r["right"], (r["free_left"], r["free_right"]))
-                yield pa.RecordBatch.from_pydict({"doc_id": [r["doc_id"]], "k": pa.array([r["k"]], pa.int32()), "wide": pa.array([m.shape[1]], pa.int32()), "matrix": [m.ravel().tolist()]})
+                yield pa.RecordBatch.from_pydict({"row": [r["row"]], "k": pa.array([r["k"]], pa.int32()), "wide": pa.array([m.shape[1]], pa.int32()), "matrix": [m.ravel().tolist()]})
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, steps in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "steps"))):
+            for row, steps in zip(*(batch.column(n).to_pylist() for n in ("row", "steps"))):
                 found = crossings([np.array(s["matrix"]).reshape(-1, s["wide"]) for s in steps])
                 n = len(steps)
-                yield pa.RecordBatch.from_pydict({"doc_id": [doc_id] * n, "k": pa.array(range(n), pa.int32()), "enter": pa.array([0, *found], pa.int32()), "leave": pa.array([*found, 0], pa.int32())})
+                yield pa.RecordBatch.from_pydict({"row": [row] * n, "k": pa.array(range(n), pa.int32()), "enter": pa.array([0, *found], pa.int32()), "leave": pa.array([*found, 0], pa.int32())})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = codec(model)
@@ -222,27 +222,30 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = 50_000) -> D
                 span = r["text"][start:end]
                 ids = c.encode(span) if r["free_left"] else np.array(c.raw(span), np.int32)
                 skip = 0 if r["free_left"] else c.first(ids.tolist())[1]
-                yield pa.RecordBatch.from_arrays([pa.array([r["doc_id"]]), pa.array([r["k"]], pa.int32()), _lists([ids[skip:]])], ["doc_id", "k", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r["row"]]), pa.array([r["doc_id"]], pa.int64()), pa.array([r["k"]], pa.int32()), _lists([ids[skip:]])], ["row", "doc_id", "k", "ids"])
 
     short = rows.where(~long).mapInArrow(whole, "doc_id long, ids array<int>")
-    chunks = saved(rows.where(long).mapInArrow(cut, CHUNK_SCHEMA).repartition("doc_id", "k"), "piece_chunks")
+    # A task writes all chunks of its rows at once, so a retry can't mix the numbers that rows get here.
+    numbered = rows.where(long).withColumn("row", F.monotonically_increasing_id())
+    chunks = saved(numbered.mapInArrow(cut, CHUNK_SCHEMA), "piece_chunks").repartition("row", "k")
     states = (
-        chunks.mapInArrow(matrices, "doc_id long, k int, wide int, matrix array<double>")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("k", "wide", "matrix"))).alias("steps"))
-        .mapInArrow(chosen, "doc_id long, k int, enter int, leave int")
+        chunks.mapInArrow(matrices, "row long, k int, wide int, matrix array<double>")
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("k", "wide", "matrix"))).alias("steps"))
+        .mapInArrow(chosen, "row long, k int, enter int, leave int")
     )
     traced = (
-        chunks.join(states, ["doc_id", "k"])
-        .mapInArrow(trace, "doc_id long, k int, ids array<int>")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("k", "ids"))).alias("parts"))
+        chunks.join(states, ["row", "k"])
+        .mapInArrow(trace, "row long, doc_id long, k int, ids array<int>")
+        .groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(F.struct("k", "ids"))).alias("parts"))
         .select("doc_id", F.flatten("parts.ids").alias("ids"))
     )
     return short.union(traced)
 
 
-CHUNK = ["doc_id", "k", "text", "left", "right", "free_left", "free_right"]
-CHUNK_SCHEMA = "doc_id long, k int, text string, left int, right int, free_left boolean, free_right boolean"
-CHUNK_ARROW = pa.schema(list(zip(CHUNK, [pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_()])))
+CHUNK = ["row", "doc_id", "k", "text", "left", "right", "free_left", "free_right"]
+CHUNK_SCHEMA = "row long, doc_id long, k int, text string, left int, right int, free_left boolean, free_right boolean"
+CHUNK_ARROW = pa.schema(list(zip(CHUNK, [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_()])))
 
 
 def decode_pieces(tokens: DataFrame, model: bytes) -> DataFrame:

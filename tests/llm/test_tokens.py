@@ -28,6 +28,14 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, chunk):
         assert x.text == texts[x.doc_id].replace("▁", " ")
 
 
+def test_long_rows_with_repeated_or_null_ids_keep_their_own_pieces(spark):
+    library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
+    uncut, words = "etaoinshrdlu" * 20, "some more words " * 20
+    rows = [(1, uncut), (1, uncut), (1, words), (None, words), (None, uncut), (2, words), (2, words)]
+    got = piece_tokens.encode_pieces(spark.createDataFrame(rows, "doc_id long, text string"), MODEL, 60).collect()
+    assert sorted(((x.doc_id or 0, x.ids) for x in got)) == sorted((i or 0, library.encode(t)) for i, t in rows)
+
+
 def test_max_plus_product_is_associative():
     import numpy as np
     r = np.random.default_rng(1)
