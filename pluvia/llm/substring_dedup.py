@@ -162,37 +162,58 @@ def crowded_repeats(rows: DataFrame, length: int) -> DataFrame:
     )
 
 
+def by_document(docs: DataFrame) -> DataFrame:
+    """(doc_id, rows): per document its distinct texts in order, with their number of copies and whether doc_id was null.
+
+    A null doc_id becomes a number above all others that follows from the text.
+    """
+    return (
+        _numbered(docs).repartition("doc_id")
+        .groupBy("doc_id", "text", "no_id").agg(F.count("*").cast("int").alias("copies"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("text", "no_id", "copies"))).alias("rows"))
+    )
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    last = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return texts(docs).select(F.coalesce("doc_id", last).alias("doc_id"), "text", F.col("doc_id").isNull().alias("no_id"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): each whole text without its repeated bytes.
 
     Texts are read as UTF-8 bytes, null as empty. A byte goes if a string of ``length`` bytes that covers it also
     starts earlier: in a document with a smaller doc_id or further up in the same one. Strings are judged on the
     input, not on what is left. ``kept`` holds the remaining bytes (binary, as a cut may split a character) and
-    n_spans the number of removed runs. Texts shorter than ``length`` stay whole. doc_id must be unique; other
-    columns are ignored. Grams on more than ``crowd`` rows go through ``crowded_repeats``, with the same result.
+    n_spans the number of removed runs. Texts shorter than ``length`` stay whole. Rows that agree in doc_id and text
+    count as one and get the same result; different texts of one doc_id follow each other in their own order, and rows
+    with a null doc_id come after all others. Other columns are ignored. Grams on more than ``crowd`` rows go through ``crowded_repeats``, with the same result.
     """
     # One exchange of the texts by doc_id serves all passes over them.
-    bodies = texts(docs).where(F.col("doc_id").isNotNull()).repartition("doc_id")
+    bodies = by_document(docs)
     firsts = (
-        texts(docs).where(F.length("text") > 0).groupBy(F.sha2("text", 256).alias("digest"))
-        .agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(True).alias("is_first"))
+        _numbered(docs).where(F.length("text") > 0).groupBy(F.sha2("text", 256).alias("digest"))
+        .agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().withColumn("is_first", F.lit(True))
     )
-    originals = bodies.join(firsts, "doc_id").select("doc_id", "text")
+    originals = bodies.join(firsts, "doc_id").select("doc_id", "rows")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
-                data = np.frombuffer(text.encode(), np.uint8)
-                if len(data) >= length:
-                    gram, at, n, place = anchors(data, length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(gram.view(np.int64)), pa.array(np.full(len(at), doc_id)), pa.array(packed(at, n, place))],
-                        ["gram", "doc_id", "run"])
+            for doc_id, rows in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "rows"))):
+                before = 0
+                for row in rows:
+                    data = np.frombuffer(row["text"].encode(), np.uint8)
+                    if len(data) >= length:
+                        gram, at, n, place = anchors(data, length)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(gram.view(np.int64)), pa.array(np.full(len(at), doc_id)), pa.array(packed(at + before, n, place))],
+                            ["gram", "doc_id", "run"])
+                    before += len(data)
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
-                data = text.encode()
+            for doc_id, rows, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "rows", "marks"))):
+                data = "".join(row["text"] for row in rows).encode()
                 at, n, place = unpacked(np.array([m["run"] for m in marks]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([m["gram"] for m in marks]), pa.array(np.full(len(at), doc_id)), *(pa.array(x, pa.int32()) for x in (at, n, place)),
@@ -209,22 +230,27 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, first, spans in zip(*(batch.column(c).to_pylist() for c in ("text", "is_first", "spans"))):
-                data = text.encode()
-                if not first and len(data) >= length:
-                    spans = [{"start": 0, "end": len(data)}]
-                kept, at, runs = [], 0, 0
-                for s in spans or []:
-                    if s["start"] > at or not runs:
-                        kept.append(data[at:s["start"]])
-                        runs += 1
-                    at = max(at, s["end"])
-                kept = b"".join([*kept, data[at:]])
-                out.append((len(data), len(data) - len(kept), runs, kept))
-            columns = list(zip(*out)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            for doc_id, rows, first, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "rows", "is_first", "spans"))):
+                spans, used, before = spans or [], 0, 0
+                for row in rows:
+                    data, own = row["text"].encode(), []
+                    while used < len(spans) and spans[used]["start"] < before + len(data):
+                        own.append((spans[used]["start"] - before, spans[used]["end"] - before))
+                        used += 1
+                    before += len(data)
+                    if not first and len(data) >= length:
+                        own = [(0, len(data))]
+                    kept, at, runs = [], 0, 0
+                    for start, end in own:
+                        if start > at or not runs:
+                            kept.append(data[at:start])
+                            runs += 1
+                        at = max(at, end)
+                    kept = b"".join([*kept, data[at:]])
+                    out.append((None if row["no_id"] else doc_id, len(data), len(data) - len(kept), runs, kept, row["copies"]))
+            columns = list(zip(*out)) or [[]] * 6
+            kinds = [pa.int64()] * 4 + [pa.binary(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "copies"])
 
     found = originals.mapInArrow(find, "gram long, doc_id long, run long")
     counts = found.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1")
@@ -251,6 +277,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
     )
     return (
         bodies.join(firsts, "doc_id", "left").join(spans, "doc_id", "left")
-        .select("doc_id", "text", "is_first", "spans")
-        .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .select("doc_id", "rows", "is_first", "spans")
+        .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, copies int")
+        .withColumn("copies", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).drop("copies")
     )

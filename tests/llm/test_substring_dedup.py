@@ -65,3 +65,13 @@ def test_given_documents(spark):
 def test_other_lengths_and_no_rows(spark):
     check(documents(spark, invented_texts(3, 60)), length=40)
     assert substring_dedup.remove_repeats(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("crowd", [0, 50_000])
+def test_repeated_and_null_ids(spark, crowd):
+    r = random.Random(8)
+    a, b, c = ("".join(r.choices("abcdef é", k=300)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a + "|"), (3, "0" + b), (3, "1" + b), (None, c), (None, c), (None, a), (None, None)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), crowd=crowd).collect()
+    want = [(1, a), (1, a), (2, "|"), (3, "0" + b), (3, "1"), (0, c), (0, c), (0, ""), (0, "")]
+    assert sorted((x.doc_id or 0, bytes(x.kept).decode()) for x in got) == sorted(want)
