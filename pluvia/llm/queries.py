@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm import decontamination, embedding_links, line_windows, personal_data, piece_tokens, simhash, substring_dedup, toxicity
+from pluvia.llm import (
+    decontamination, embedding_links, line_windows, pair_merges, personal_data, piece_tokens, simhash, substring_dedup, toxicity,
+)
 from pluvia.llm.common import read_table
 
 HELD_OUT = 1  # remainder of the id's checksum by 3 that is never learnt from
@@ -91,3 +93,12 @@ def piece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     return piece_tokens.decode_pieces(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
         F.length("text").cast("long").alias("decoded_chars"), _sha256(F.col("text")).alias("decoded_sha256"))
+
+
+def word_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word-level byte-pair ids of every document, as digests of the ids and of the text decoded from them."""
+    vocabulary = pair_merges.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = pair_merges.encode_words(read_table(spark, base_dir, "documents"), vocabulary)
+    return pair_merges.decode_words(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join("ids", " ")).alias("ids_sha256"), _sha256(F.col("text")).alias("decoded_sha256"))
