@@ -27,6 +27,19 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_crowded(rows: DataFrame, table: DataFrame, keys: list[str], crowded: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with a ``table`` of few rows per key, where single keys may hold much of ``rows``.
+
+    The ``crowded`` commonest keys meet their part of the table in a broadcast, whose size that number bounds. Any other
+    key then holds less than one in ``crowded`` of the rows, and those are joined by a shuffle.
+    """
+    key = F.concat_ws("\0", *keys) if len(keys) > 1 else F.col(keys[0])
+    common = rows.where(F.length(key.cast("string")) < 1000).groupBy(*keys).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), *keys).limit(crowded)
+    common = F.broadcast(saved(common.select(*keys), "crowded_keys"))
+    there = table.join(common, keys, "left_semi")
+    return rows.join(F.broadcast(there), keys).unionByName(rows.join(common, keys, "left_anti").join(table, keys))
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """(doc_id, text) of ``docs``; a null text reads as the empty text."""
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvia.llm import (
-    decontamination, embedding_links, line_windows, pair_merges, personal_data, piece_tokens, simhash, substring_dedup, toxicity,
+    collocations, decontamination, embedding_links, line_windows, pair_merges, personal_data, piece_tokens, simhash, spelling_variants,
+    substring_dedup, toxicity,
 )
 from pluvia.llm.common import read_table
 
@@ -102,3 +103,14 @@ def word_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair_merges.decode_words(encoded, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join("ids", " ")).alias("ids_sha256"), _sha256(F.col("text")).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language of the documents."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
+
+
+def spelling_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The common words of all documents with their spelling variants; one word in 199 loses a letter first, as a test."""
+    words = spelling_variants.words_of(read_table(spark, base_dir, "documents"), damage=199)
+    return spelling_variants.spelling_variants(words)
