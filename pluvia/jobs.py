@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pluvia import session
 from pluvia.operators import decode, measures, requests, rollups
-from pluvia.plans import export, forecast, link_audit, refresh, reports, star
+from pluvia.plans import export, forecast, link_audit, refresh, reports, star, weather_ranges
 from pluvia.plans import fact as fact_plans
 from pluvia.plans import orders as order_plans
 from pluvia.sources.tables import load_sources
@@ -193,6 +193,12 @@ def weather_demand_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.weather_demand_effect(session.saved(sales, "weather_demand_effect"), fact_plans.daily_weather(src), first, last)
 
 
+def growth_by_slicer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Growth and year-to-date revenue of credit-card orders per region, for the months of 2018."""
+    fact = _fact(spark, base_dir, "region", "payment_type", "purchase_date", "order_revenue")
+    return reports.growth(fact, dt.date(2018, 1, 1), dt.date(2018, 12, 31), ["region"], {"payment_type": ["credit_card"]})
+
+
 def category_mean_rain(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.category_mean_rain(_fact(spark, base_dir, "region", "main_category", "rain_mm"))
 
@@ -285,6 +291,20 @@ def weather_refresh(spark: SparkSession, base_dir: str, root: str | None = None)
     return refresh.weather_refresh(spark, src, _layout(spark, "weather_refresh", root), fact_plans.coordinates(src))
 
 
+def weather_range_refresh(spark: SparkSession, base_dir: str, run_dates: list[dt.date] | None = None, root: str | None = None) -> DataFrame:
+    """Refresh a daily weather cache as the range of order dates grows, asking only for missing days.
+
+    Each run sees the orders up to its date: by default mid 2017, the first quarter of 2018 and the last order.
+    """
+    src = load_sources(spark, base_dir)
+    if run_dates is None:
+        last = order_plans.purchase_date_bounds(src).first().last_date
+        run_dates = [dt.date(2017, 6, 30), dt.date(2018, 3, 31), *([last] if last else [])]
+    days = session.saved(fact_plans.daily_weather(src), "weather_range_refresh")
+    layout = _layout(spark, "weather_range_refresh", root)
+    return weather_ranges.weather_range_refresh(spark, src, fact_plans.coordinates(src), days, layout, run_dates)
+
+
 def enrichment_resume(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
     """A refresh stopped at ``cutoff`` and resumed; returns the final coordinate cache.
 

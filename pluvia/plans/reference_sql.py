@@ -93,6 +93,18 @@ OVER_FACT: dict[str, str] = {
         SELECT a.year_month, a.revenue, b.revenue AS prev_year_revenue,
                {_pct('coalesce(a.revenue, 0) - b.revenue', 'b.revenue')} AS yoy_growth_pct
         FROM monthly a LEFT JOIN monthly b ON b.month_index = a.month_index - 12""",
+    "growth_by_slicer": f"""WITH cards AS (SELECT region, purchase_date AS d, order_revenue AS v FROM fact WHERE payment_type = 'credit_card'),
+        shown AS (SELECT region, CAST(m AS DATE) AS m FROM (SELECT DISTINCT region FROM cards), range(DATE '2018-01-01', DATE '2019-01-01', INTERVAL 1 MONTH) t(m)),
+        sums AS (SELECT s.region, s.m,
+                sum(v) FILTER (WHERE date_trunc('month', d) = s.m) AS revenue,
+                sum(v) FILTER (WHERE date_trunc('month', d) = s.m - INTERVAL 1 MONTH) AS prev_revenue,
+                sum(v) FILTER (WHERE date_trunc('month', d) = s.m - INTERVAL 1 YEAR) AS prev_year_revenue,
+                sum(v) FILTER (WHERE year(d) = year(s.m) AND d < s.m + INTERVAL 1 MONTH) AS ytd_revenue
+            FROM shown s LEFT JOIN cards c ON c.region IS NOT DISTINCT FROM s.region GROUP BY s.region, s.m)
+        SELECT region, strftime(m, '%Y-%m') AS year_month, revenue, prev_revenue,
+               {_pct('coalesce(revenue, 0) - prev_revenue', 'prev_revenue')} AS mom_growth_pct, prev_year_revenue,
+               {_pct('coalesce(revenue, 0) - prev_year_revenue', 'prev_year_revenue')} AS yoy_growth_pct, ytd_revenue
+        FROM sums""",
     "top_category": """WITH c AS (SELECT region, main_category, sum(order_revenue) AS revenue
                                  FROM fact GROUP BY region, main_category)
         SELECT region, main_category, revenue FROM c

@@ -291,6 +291,36 @@ def ytd_revenue(fact: DataFrame, start: dt.date = star.DEFAULT_START, end: dt.da
     return series.select(*by, "date", M.running_ytd("revenue", "year", "date", by).alias("ytd_revenue"))
 
 
+def growth(fact: DataFrame, start: dt.date, end: dt.date, by: list[str] | None = None, slicers: dict[str, list] | None = None) -> DataFrame:
+    """Monthly growth, yearly growth and year-to-date revenue of each group, for the months from ``start`` to ``end``.
+
+    ``by`` and ``slicers`` (allowed values) may name any columns of the fact; a null key is a group. The dates only choose the
+    months shown: each still compares with the months before it, which may lie outside. Every month's revenue is sent to
+    the months that use it, so a group costs a few rows per month and no window or self-join.
+    """
+    by = by or []
+    rows = M.sliced(fact, slicers or {})
+    month_of = lambda d: F.year(d) * 12 + F.month(d) - 1
+    sums = rows.groupBy(*by, month_of("purchase_date").alias("_month")).agg(_revenue().alias("_sum"))
+    shown = F.when(F.col("_to") == F.col("_month"), F.col("_sum"))
+    year_end = F.col("_month") + 11 - F.col("_month") % 12
+    used_by = F.array_distinct(F.concat(F.sequence(F.col("_month"), year_end), F.array(F.col("_month") + 1, F.col("_month") + 12)))
+    same_year = F.floor(F.col("_to") / 12) == F.floor(F.col("_month") / 12)
+    series = sums.withColumn("_to", F.explode(used_by)).groupBy(*by, "_to").agg(
+        F.max(shown).alias("revenue"),
+        F.max(F.when(F.col("_to") == F.col("_month") + 1, F.col("_sum"))).alias("prev_revenue"),
+        F.max(F.when(F.col("_to") == F.col("_month") + 12, F.col("_sum"))).alias("prev_year_revenue"),
+        F.sum(F.when(same_year, F.col("_sum"))).alias("ytd_revenue"))
+    # The calendar has a fixed size, whatever the data.
+    calendar = _month_spine(fact.sparkSession, start, end).select("year_month", (F.col("month_index") - 1).alias("_to"))
+    groups = rows.select(*by).distinct() if by else rows.agg(F.count("*").alias("_n")).where("_n > 0").drop("_n")
+    out = M.join_on_keys(groups.join(F.broadcast(calendar)), series, [*by, "_to"])
+    change = lambda before: M.pct(F.coalesce(F.col("revenue"), F.lit(0.0)) - F.col(before), F.col(before))
+    return out.select(
+        *by, "year_month", "revenue", "prev_revenue", change("prev_revenue").alias("mom_growth_pct"),
+        "prev_year_revenue", change("prev_year_revenue").alias("yoy_growth_pct"), "ytd_revenue")
+
+
 # --- rain-effect analysis ---------------------------------------------------
 
 

@@ -119,6 +119,13 @@ def append_weather_cache(spark: SparkSession, path: str, days: DataFrame) -> Non
     new.repartition("customer_city").write.mode("append").partitionBy("customer_city").parquet(path)
 
 
+def append_weather_days(spark: SparkSession, path: str, days: DataFrame) -> None:
+    """Append the days that the cache does not hold yet, also for cities it knows, one partition per city."""
+    cached = read_weather_cache(spark, path).select("customer_city", "date")
+    new = days.select(*schemas.WEATHER_CACHE.fieldNames()).join(cached, ["customer_city", "date"], "left_anti")
+    new.repartition("customer_city").write.mode("append").partitionBy("customer_city").parquet(path)
+
+
 def import_coord_cache_file(spark: SparkSession, path: str, out_path: str) -> DataFrame:
     """Load a one-object cache file, write it back in that form, and return it re-read.
 
