@@ -20,7 +20,7 @@ from pluvia.plans import export, forecast, link_audit, refresh, reports, star, w
 from pluvia.plans import fact as fact_plans
 from pluvia.plans import orders as order_plans
 from pluvia.sources.tables import load_sources
-from pluvia.streaming import streams
+from pluvia.streaming import live_fact, streams
 
 
 def _fact(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -366,6 +366,15 @@ def stream_order_fact(spark: SparkSession, base_dir: str, root: str | None = Non
     return streams.order_fact_view(spark, paths)
 
 
+def live_order_fact(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Revise the order fact as any of its nine tables grows; returns it once caught up."""
+    history, fact = live_fact.live_paths(root or session.run_dir(spark, "live_order_fact"))
+    landed = {name: streams.read_table_landing(spark, base_dir, name) for name in live_fact.TABLES}
+    streams.run_until_caught_up(live_fact.start_history(landed, history))
+    streams.run_until_caught_up(live_fact.start_fact(spark, history, fact))
+    return live_fact.fact_view(spark, fact)
+
+
 def stream_city_day_revenue(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Running orders and revenue per city and day as order rows land."""
     paths = _stream_paths(spark, "stream_city_day_revenue", root)
