@@ -58,6 +58,15 @@ CATEGORY_GROUP_KEYWORDS: list[tuple[str, tuple[str, ...]]] = [
 ]
 OTHER_GROUP = "Outros"
 
+# Official names of the states by their codes.
+STATE_NAMES: dict[str, str] = {
+    "AC": "Acre", "AL": "Alagoas", "AM": "Amazonas", "AP": "Amapá", "BA": "Bahia", "CE": "Ceará", "DF": "Distrito Federal",
+    "ES": "Espírito Santo", "GO": "Goiás", "MA": "Maranhão", "MG": "Minas Gerais", "MS": "Mato Grosso do Sul", "MT": "Mato Grosso",
+    "PA": "Pará", "PB": "Paraíba", "PE": "Pernambuco", "PI": "Piauí", "PR": "Paraná", "RJ": "Rio de Janeiro",
+    "RN": "Rio Grande do Norte", "RO": "Rondônia", "RR": "Roraima", "RS": "Rio Grande do Sul", "SC": "Santa Catarina",
+    "SE": "Sergipe", "SP": "São Paulo", "TO": "Tocantins",
+}
+
 # Weather dimension rows: category, is_precipitation, comfort_score,
 # online_shopping_tendency.
 WEATHER_DIMENSION: list[tuple[str, bool, int, str]] = [
@@ -99,6 +108,11 @@ def region(state: Column) -> Column:
     return _lookup(_literal_map(pairs), state, UNKNOWN_LABEL)
 
 
+def state_name(code: Column) -> Column:
+    """Official name of an upper-case state code; NULL for any other text."""
+    return F.try_element_at(_literal_map(STATE_NAMES.items()), code)
+
+
 def weather_desc(code: Column) -> Column:
     """Portuguese description of a WMO code, else 'Desconhecido'."""
     return _lookup(_literal_map(WMO_DESCRIPTIONS.items()), code, UNKNOWN_LABEL)

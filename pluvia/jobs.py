@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pluvia import session
 from pluvia.operators import decode, measures, requests, rollups
-from pluvia.plans import export, forecast, link_audit, refresh, reports, star, weather_ranges
+from pluvia.plans import export, forecast, link_audit, places, refresh, reports, series, star, weather_ranges
 from pluvia.plans import fact as fact_plans
 from pluvia.plans import orders as order_plans
 from pluvia.sources.tables import load_sources
@@ -181,8 +181,8 @@ def export_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return link_audit.export_link_audit(load_sources(spark, base_dir))
 
 
-def weather_demand_effect(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How each kind of weather changes a city's number of orders, days without sales included.
+def _place_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every day of every city with orders, with its weather and orders.
 
     The orders per city and day are few rows but used twice, so they are written once.
     """
@@ -190,7 +190,57 @@ def weather_demand_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     fact = _fact(spark, base_dir, "region", "customer_city", "purchase_date").where(F.col("customer_city").isNotNull())
     sales = fact.groupBy("region", "customer_city", "purchase_date").agg(F.count(F.lit(1)).alias("orders"))
     first, last = order_plans.purchase_date_bounds(src).first()
-    return reports.weather_demand_effect(session.saved(sales, "weather_demand_effect"), fact_plans.daily_weather(src), first, last)
+    return reports.place_days(session.saved(sales, "place_days"), fact_plans.daily_weather(src), first, last)
+
+
+def weather_demand_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each kind of weather changes a city's number of orders, days without sales included."""
+    return reports.weather_demand_effect(_place_days(spark, base_dir))
+
+
+def weather_effect_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The effect of each kind of weather on orders with a 95% interval, from redrawn dates."""
+    days = session.saved(_place_days(spark, base_dir), "weather_effect_interval")
+    return series.weather_effect_interval(days, reports.weather_demand_effect(days))
+
+
+def geocode_by_state(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Coordinates of every city and state of an order; writes requests for the places still without any."""
+    found = session.saved(places.geocode_by_state(load_sources(spark, base_dir)), "geocode_by_state")
+    places.write_place_requests(found, _layout(spark, "geocode_by_state", root))
+    return found
+
+
+def nearest_city_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The purchase day's weather of every order, from the nearest city that has any."""
+    src = load_sources(spark, base_dir)
+    weather = session.saved(fact_plans.daily_weather(src), "nearest_city_weather")
+    used = ["order_id", "customer_city", "purchase_date", "lat", "lon", "temp_mean_c", "rain_mm", "weather_category"]
+    fact = fact_plans.order_fact_build(src, weather=weather, columns=used)
+    return places.nearest_city_weather(fact, fact_plans.coordinates(src), weather)
+
+
+def transit_rain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rain in the customer's city over all days an order was under way."""
+    src = load_sources(spark, base_dir)
+    orders = _fact(spark, base_dir, "order_id", "customer_city", "purchase_date", "order_delivered_customer_date", "lat", "delivery_delay_days")
+    return places.transit_rain(orders, fact_plans.daily_weather(src))
+
+
+def transit_rain_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How delivery delay goes with the mean daily rain under way, per region."""
+    return reports.transit_rain_by_region(transit_rain(spark, base_dir), _fact(spark, base_dir, "order_id", "region"))
+
+
+def city_spelling_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City names of one state that are probably one city spelt differently."""
+    return places.city_spelling_suspects(load_sources(spark, base_dir).customers)
+
+
+def category_sales_arima(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily orders of each category and region for the four weeks after the last order."""
+    first, last = order_plans.purchase_date_bounds(load_sources(spark, base_dir)).first()
+    return series.category_sales_arima(_fact(spark, base_dir, "region", "main_category", "purchase_date"), first, last)
 
 
 def growth_by_slicer(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,8 +36,12 @@ def daily_weather(src: Sources) -> DataFrame:
 
 
 def with_coordinates(orders: DataFrame, coords: DataFrame) -> DataFrame:
-    """Attach coordinates by the exact city text alone, so a city name found in two states shares them."""
-    return orders.join(coords.select("customer_city", "lat", "lon"), "customer_city", "left")
+    """Attach coordinates by the exact city text, and by the state too if ``coords`` has a customer_state.
+
+    Without it, a city name found in two states shares its coordinates.
+    """
+    keys = [c for c in ("customer_city", "customer_state") if c in coords.columns]
+    return orders.join(coords.select(*keys, "lat", "lon"), keys, "left")
 
 
 def with_weather(orders: DataFrame, weather: DataFrame) -> DataFrame:

@@ -236,6 +236,13 @@ OVER_TABLES: dict[str, str] = {
         SELECT o.order_id, coalesce(r.cat, 'unknown') AS main_category
         FROM (SELECT DISTINCT order_id FROM order_items) o
         LEFT JOIN (SELECT order_id, cat FROM ranked WHERE rn = 1) r ON o.order_id = r.order_id""",
+    "city_spelling_suspects": """WITH texts AS (SELECT upper(customer_state) AS s, customer_city AS c, count(*) AS n,
+                trim(regexp_replace(strip_accents(lower(customer_city)), '\\s+', ' ', 'g')) AS f
+            FROM customers WHERE customer_city IS NOT NULL GROUP BY ALL)
+        SELECT a.s AS customer_state, a.c AS customer_city, b.c AS likely_city, CAST(levenshtein(a.f, b.f) AS INTEGER) AS edits,
+            a.n AS customers, b.n AS likely_customers
+        FROM texts a JOIN texts b ON a.s = b.s AND a.c <> b.c AND (b.n > a.n OR (b.n = a.n AND b.c < a.c))
+        WHERE abs(length(a.f) - length(b.f)) <= 1 AND levenshtein(a.f, b.f) <= 1""",
     "geocode_decode": """SELECT city,
             CASE WHEN json_type(body) = 'ARRAY' THEN CAST(json_extract(body, '$[0].lat') AS DOUBLE) END AS lat,
             CASE WHEN json_type(body) = 'ARRAY' THEN CAST(json_extract(body, '$[0].lon') AS DOUBLE) END AS lon
@@ -263,6 +270,26 @@ WEATHER_DEMAND_EFFECT = """
     GROUP BY d.region, d.weather_category"""
 
 
+_KM = """2 * 6371 * asin(sqrt(least(1, power(sin(radians(l.lat - f.lat) / 2), 2)
+    + cos(radians(f.lat)) * cos(radians(l.lat)) * power(sin(radians(l.lon - f.lon) / 2), 2))))"""
+NEAREST_CITY_WEATHER = f"""
+    lenders AS (SELECT w.*, c.lat, c.lon FROM weather w JOIN coordinates c USING (city) WHERE c.lat IS NOT NULL AND w.temp_mean_c IS NOT NULL),
+    ranked AS (SELECT f.order_id, l.city, {_KM} AS km, l.temp_mean_c, l.rain_mm, l.weather_category,
+            row_number() OVER (PARTITION BY f.order_id ORDER BY {_KM}, l.city <> f.customer_city, l.city) AS rn
+        FROM fact f JOIN lenders l ON l.date = f.purchase_date WHERE f.lat IS NOT NULL)
+    SELECT f.order_id, r.city AS weather_city, round(r.km, 1) AS distance_km, r.temp_mean_c, r.rain_mm, r.weather_category
+    FROM fact f LEFT JOIN ranked r ON r.order_id = f.order_id AND r.rn = 1"""
+
+TRANSIT_RAIN = """
+    ends AS (SELECT order_id, any_value(CAST(order_delivered_customer_date AS DATE)) AS e FROM shop_orders WHERE order_status = 'delivered' GROUP BY order_id)
+    SELECT f.order_id, CAST(coalesce(greatest(any_value(e) - any_value(purchase_date) + 1, 0), 0) AS BIGINT) AS transit_days,
+        count(w.rain_mm) AS weather_days, count(*) FILTER (WHERE w.rain_mm >= 1) AS rainy_days, sum(w.rain_mm) AS rain_mm,
+        any_value(delivery_delay_days) AS delivery_delay_days
+    FROM fact f JOIN ends USING (order_id)
+    LEFT JOIN weather w ON w.city = f.customer_city AND f.lat IS NOT NULL AND w.date BETWEEN f.purchase_date AND ends.e
+    GROUP BY f.order_id"""
+
+
 def _weather_days_sql() -> str:
     """Decoded and classified daily weather, cut out of the fact statement."""
     sql = fact_sql()
@@ -289,4 +316,7 @@ def all_queries() -> dict[str, str]:
     )
     out["weather_day_classes"] = days + "\nSELECT city, date, weather_desc, weather_category FROM weather"
     out["weather_demand_effect"] = f"{days},\nfact AS ({fact}),\n{WEATHER_DEMAND_EFFECT}"
+    coordinates = OVER_TABLES["geocode_decode"]
+    out["nearest_city_weather"] = f"{days},\nfact AS ({fact}),\ncoordinates AS ({coordinates}),\n{NEAREST_CITY_WEATHER}"
+    out["transit_rain"] = f"{days},\nfact AS ({fact}),\n{TRANSIT_RAIN}"
     return out

@@ -75,24 +75,32 @@ def measures_by_slicer(fact: DataFrame, by: tuple[str, ...] = ("season", "is_rai
     return M.evaluate(fact, SLICER_MEASURES, list(by), slicers).withColumnRenamed("revenue_per_order_kpi", "revenue_per_order")
 
 
-def weather_demand_effect(sales: DataFrame, days: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
-    """Orders under each kind of weather against the same city's normal day in that month, per region.
+def place_days(sales: DataFrame, days: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Every day of every place of the sales, with its weather_category, orders and the place's normal orders.
 
     ``sales`` holds the orders per region, customer_city and purchase_date; ``days`` the weather_category of every
     customer_city and date. Days from ``first`` to ``last`` count whether anything was sold or not. The normal day
-    is the city's mean over its days of that month, so a region's expected orders add up to its orders.
+    is the place's mean over its days of that month, so a region's normal orders add up to its orders.
     """
     place = ["region", "customer_city"]
     open_days = days.where(F.col("date").between(F.lit(first), F.lit(last))).select("customer_city", "date", "weather_category")
     sold = sales.select(*place, F.col("purchase_date").alias("date"), "orders")
-    per_day = (
+    return (
         sales.select(*place).distinct().join(open_days, "customer_city")
         .join(sold, [*place, "date"], "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
         .withColumn("normal", F.avg("orders").over(Window.partitionBy(*place, F.trunc("date", "month"))))
     )
+
+
+def weather_demand_effect(per_day: DataFrame) -> DataFrame:
+    """Orders under each kind of weather against the same city's normal day in that month, per region of ``place_days``.
+
+    Normal orders are added up as decimals, so the sum doesn't depend on the order of the rows.
+    """
+    normal = F.sum(F.col("normal").cast("decimal(28,12)")).cast("double")
     expected = F.col("expected_orders")
     return per_day.groupBy("region", "weather_category").agg(
-        _n().alias("place_days"), F.sum("orders").alias("orders"), F.sum("normal").alias("expected_orders"),
+        _n().alias("place_days"), F.sum("orders").alias("orders"), normal.alias("expected_orders"),
     ).withColumn("effect_pct", F.when(expected > 0, (F.col("orders") / expected - 1) * 100))
 
 
@@ -370,6 +378,18 @@ def rain_delay_correlation(fact: DataFrame) -> DataFrame:
     )
 
 
+def transit_rain_by_region(transit: DataFrame, regions: DataFrame) -> DataFrame:
+    """Pearson correlation of delivery delay and mean daily rain while under way, per region.
+
+    ``transit`` has the rain of every order, ``regions`` (order_id, region) its region. Orders without measured rain or
+    without a delay are no pairs.
+    """
+    mean = F.try_divide(F.col("rain_mm"), F.col("weather_days")).alias("x")
+    pairs = transit.join(regions, "order_id").select("region", mean, F.col("delivery_delay_days").cast("double").alias("y"))
+    n_pairs = M.count_if(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return pairs.groupBy("region").agg(n_pairs.alias("n_pairs"), _pearson("x", "y", n_pairs).alias("correlation"))
+
+
 def rain_revenue_correlation_by_category(fact: DataFrame) -> DataFrame:
     """Correlation of daily rain and daily category revenue over city-days, per category."""
     days = (

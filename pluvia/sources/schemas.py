@@ -128,6 +128,7 @@ TABLES: dict[str, T.StructType] = {
 # Shapes of the JSON payloads landed from the enrichment services.  Only the
 # fields the decoders read are declared; the JSON reader skips the rest.
 GEOCODE_BODY = "array<struct<lat:double,lon:double>>"
+GEOCODE_CANDIDATES = "array<struct<lat:double,lon:double,state:string>>"
 
 DAILY_BODY = (
     "struct<daily:struct<time:array<string>,"
