@@ -34,8 +34,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, broadcast_
     item_ids with occurring windows. The document's windows are joined with the benchmark's on their whole text,
     so each hit is verified by the join itself. The benchmark's windows are broadcast up to ``broadcast_bytes``
     of text, and joined by a shuffle beyond that. Null and empty texts have no words; an empty benchmark hits
-    nothing; rows sharing a doc_id are reported together.
+    nothing. Every row gets a row of its own, also if its doc_id is null or repeated.
     """
+    return _contamination(docs, benchmark, n, broadcast_bytes).drop("key")
+
+
+def _contamination(docs: DataFrame, benchmark: DataFrame, n: int, broadcast_bytes: int = 100_000_000) -> DataFrame:
+    """``contamination`` with the hash ``key`` of the text, which tells rows of one doc_id apart."""
     grams = item_windows(benchmark, n).groupBy("len", "gram").agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
     size = F.octet_length("gram") + F.octet_length(F.array_join("item_ids", ","))
     lengths, total = grams.agg(F.sort_array(F.collect_set("len")), F.coalesce(F.sum(size), F.lit(0))).first()
@@ -53,21 +58,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, broadcast_
 
     every = F.concat(*[runs(size) for size in [0, *lengths]])
     hits = (
-        docs.select("doc_id", words(F.col("text")).alias("w"))
-        .select("doc_id", F.size("w").cast("long").alias("n_words"), F.explode(every).alias("g"))
-        .select("doc_id", "n_words", "g.len", "g.pos", "g.gram")
+        docs.select("doc_id", F.xxhash64("text").alias("key"), words(F.col("text")).alias("w"))
+        .select("doc_id", "key", F.size("w").cast("long").alias("n_words"), F.explode(every).alias("g"))
+        .select("doc_id", "key", "n_words", "g.len", "g.pos", "g.gram")
         .join(keys, ["len", "gram"])
     )
-    found = hits.groupBy("doc_id").agg(
+    found = hits.groupBy("doc_id", "key").agg(
+        F.count(F.when(F.col("len") == 0, 1)).cast("int").alias("rows"),
         F.max("n_words").alias("n_words"),
         F.collect_set(F.when(F.col("len") > 0, F.struct("pos", "len"))).alias("at"),
         F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("items"),
     )
     covered = F.array_distinct(F.flatten(F.transform("at", lambda x: F.sequence(x["pos"], x["pos"] + x["len"] - 1))))
-    return found.select("doc_id", "n_words", F.size(covered).cast("long").alias("n_hit"), F.array_sort("items").alias("items"))
+    one = found.select("doc_id", "key", "n_words", F.size(covered).cast("long").alias("n_hit"), F.array_sort("items").alias("items"), "rows")
+    return one.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
-    """The documents, all columns, in which no benchmark window occurs."""
-    hit = contamination(docs, benchmark, n).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    """The documents, all columns, that hold no run of ``n`` words of a benchmark item.
+
+    Shorter items don't condemn a document: a few words in a row also occur where nothing was copied. Rows of one doc_id
+    are judged each by its own text.
+    """
+    whole = benchmark.where(F.size(words(F.col("text"))) >= n)
+    hit = _contamination(docs, whole, n).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id"), F.col("key").alias("_hit_key")).distinct()
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.xxhash64("text") == F.col("_hit_key")), "left_anti")

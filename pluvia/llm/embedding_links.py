@@ -131,15 +131,16 @@ def _spanning(i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, copies, v): distinct finite non-zero directions with their smallest id; v is of length 1."""
-    valid = (
+    """(vec_id, v) for every row: its direction at length 1, or null for a null, zero or non-finite vector."""
+    finite = F.col("e").isNotNull() & ~F.exists("e", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return (
         vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("e"))
-        .where(F.col("e").isNotNull() & ~F.exists("e", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
-        .withColumn("top", F.array_max(F.transform("e", F.abs))).where("top > 0")
-        .withColumn("e", F.transform("e", lambda x: x / F.col("top")))
+        .withColumn("e", F.when(finite, F.col("e")))
+        .withColumn("top", F.array_max(F.transform("e", F.abs)))
+        .withColumn("e", F.when(F.col("top") > 0, F.transform("e", lambda x: x / F.col("top"))))
         .withColumn("norm", F.sqrt(F.aggregate("e", F.lit(0.0), lambda a, x: a + x * x)))
+        .select("vec_id", F.transform("e", lambda x: x / F.col("norm")).alias("v"))
     )
-    return valid.select("vec_id", F.transform("e", lambda x: x / F.col("norm")).alias("v"))
 
 
 def embedding_groups(vectors: DataFrame, threshold: float = 0.9, block: int = 8192, centres: int = 64) -> DataFrame:
@@ -148,7 +149,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, block: int = 81
     n_links counts the other rows with cosine of at least ``threshold``; component_id is the smallest vec_id
     reachable over such links; kept marks the row that stands for its component. Equal vectors are folded into one
     before the comparison and counted by their number. Null, zero and non-finite vectors link with nothing, and so
-    do vectors of different lengths. Other columns are ignored; an empty table gives an empty result.
+    do vectors of different lengths. Every row gets one row, also if its vec_id is null or repeated. Other columns are
+    ignored; an empty table gives an empty result.
 
     The upper level of the tree is laid over the cluster: up to ``centres`` centres, taken from a bounded sample,
     each with the vectors nearest to it, dealt out in blocks of about ``block``. Only pairs of cells that the
@@ -156,11 +158,12 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, block: int = 81
     """
     spark = vectors.sparkSession
     units = saved(_unit_vectors(vectors), "embedding_units")
-    points = saved(
-        units.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "embedding_points")
+    # Points have numbers of their own, as different vectors may share a vec_id; they are written before any use.
+    distinct = units.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    points = saved(distinct.withColumn("id", F.monotonically_increasing_id()), "embedding_points")
     total = points.count()
     k = max(1, min(centres, total // block))
-    sample = [r.v for r in points.select("v").orderBy(F.xxhash64("id")).limit(k).collect()]
+    sample = [r.v for r in points.select("v", "first").orderBy(F.xxhash64("first"), "first").limit(k).collect()]
     pivots = {n: np.array([v for v in sample if len(v) == n]) for n in {len(v) for v in sample}}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,10 +236,10 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, block: int = 81
     found = saved(tasks.mapInArrow(link, "a long, b long, n long, is_count boolean"), "embedding_links")
     counts = found.where("is_count").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     labels = component_labels(found.where("not is_count").select("a", "b")).withColumnRenamed("node", "id")
-    of_point = points.join(counts, "id").join(labels, "id", "left").select("v", "n", F.coalesce("label", "id").alias("component_id"))
-    of_row = units.join(of_point, "v").select("vec_id", (F.col("n") - 1).alias("n_links"), "component_id")
+    of_point = points.join(counts, "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    least = of_point.groupBy("label").agg(F.min("first").alias("component_id"))
     return (
-        vectors.select("vec_id").join(of_row, "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+        units.join(of_point.join(least, "label").select("v", "n", "component_id"), "v", "left")
+        .select("vec_id", F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )

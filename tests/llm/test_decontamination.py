@@ -43,3 +43,15 @@ def test_empty_benchmark_keeps_every_document(spark):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.drop_contaminated(docs, empty).count() == 3
     assert decontamination.contamination(documents(spark, []), empty).count() == 0
+
+
+def test_rows_of_one_id_are_judged_apart(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, passage), (1, "clean text"), (None, "quite clean"), (None, passage), (2, "clean text"), (2, "clean text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", passage), ("b", "clean")], "item_id string, text string")
+    got = sorted((x.doc_id or 0, x.n_words, x.n_hit) for x in decontamination.contamination(docs, benchmark).collect())
+    assert got == [(0, 2, 1), (0, 11, 11), (1, 2, 1), (1, 11, 11), (2, 2, 1), (2, 2, 1)]
+    # The item of one word condemns nothing.
+    kept = sorted((x.doc_id or 0, x.text) for x in decontamination.drop_contaminated(docs, benchmark).collect())
+    assert kept == [(0, "quite clean"), (1, "clean text"), (2, "clean text"), (2, "clean text")]

@@ -34,3 +34,11 @@ def test_removed_lines_equal_a_plain_scan(spark):
 
 def test_empty_table(spark):
     assert line_windows.drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_rows_of_one_id_lose_only_their_own_passages(spark):
+    # Made-up rows: repeated and null ids with different texts.
+    rows = [(1, "a\nb\nc"), (2, "x\ny\nz"), (3, "a\nb\nc\nd"), (3, "own\nlines\nof\nthis"), (None, "x\ny\nz\nlast"), (None, "q\nr\ns")]
+    got = line_windows.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Null comes before all ids, so the passage of document 2 is the later one.
+    assert sorted((x.doc_id or 0, x.text) for x in got) == [(0, "q\nr\ns"), (0, "x\ny\nz\nlast"), (1, "a\nb\nc"), (2, ""), (3, "d"), (3, "own\nlines\nof\nthis")]

@@ -116,3 +116,10 @@ def test_cover_tree_keeps_scattered_points_in_one_leaf():
     links = embedding_links.Links(points, np.ones(len(points), np.int64), 0.9)
     links.join(tree, tree)
     assert (links.counts == (points @ points.T >= 0.9).sum(axis=1)).all()
+
+
+def test_every_vector_has_one_row_whatever_its_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [0.01, 1.0]), (3, None), (None, [5.0, 0.0]), (4, [0.0, 0.0])]
+    got = embedding_links.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((x.vec_id or 0, x.n_links, x.component_id) for x in got) == [
+        (0, 2, 1), (1, 1, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (3, 1, 1), (4, 0, 4)]
