@@ -29,13 +29,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every SimHash group."""
-    kept = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of every SimHash group: that with the smallest doc_id.
+
+    Rows are numbered and written first, so that rows with a null or repeated doc_id are compared and kept like any other.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in which no benchmark window occurs."""
+    """Documents that hold no ten words in a row of a benchmark item."""
     return decontamination.drop_contaminated(docs, read_table(spark, base_dir, "benchmark")).select(*docs.columns)
 
 
