@@ -21,9 +21,10 @@ from tokenizers import Tokenizer
 
 from pluvia.llm.common import texts
 
-NO_MERGE = 1 << 40
+PLAIN = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+NO_MERGE = 1 << 62
 SLICE_CHARS = 1 << 20  # longer texts are read in slices, which end at white space
-KNOWN_CHARS, KNOWN_WORDS = 40, 200_000  # strings between spaces whose ids a worker remembers
+KNOWN_CHARS, KNOWN_STRINGS, KNOWN_WORDS = 40, 200_000, 800_000  # strings between spaces, and words, whose ids a worker remembers
 
 
 def read_vocabulary(path: str) -> str:
@@ -32,54 +33,48 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-class PairRanks:
-    """The symbols of one word, and a segment tree over the ranks of neighbours.
+def merge_pairs(symbols: list[int], ranks: dict[int, int], results: list[int]) -> list[int]:
+    """The symbols left when no neighbours can be merged; ``ranks`` has a rank per pair, ``results`` what each rank makes.
 
-    Leaf i holds the rank of the pair that starts at symbol i, every inner node the least of its two children.
+    Leaf i of the tree holds the rank of the pair that starts at symbol i, followed by i; an inner node holds the least of
+    its two children. So the root names the leftmost pair of the lowest rank.
     """
-
-    def __init__(self, symbols: list[int], ranks: dict[int, int]) -> None:
-        n = len(symbols)
-        self.symbols, self.ranks = symbols, ranks
-        self.before, self.after = list(range(-1, n - 1)), list(range(1, n + 1))
-        self.size = 1 << max(0, n - 1).bit_length()
-        self.tree = [NO_MERGE] * (2 * self.size)
-        self.tree[self.size:self.size + n] = [self._rank(i) for i in range(n)]
-        for i in range(self.size - 1, 0, -1):
-            self.tree[i] = min(self.tree[2 * i], self.tree[2 * i + 1])
-
-    def _rank(self, i: int) -> int:
-        j = self.after[i]
-        return self.ranks.get(self.symbols[i] << 32 | self.symbols[j], NO_MERGE) if j < len(self.symbols) else NO_MERGE
-
-    def _update(self, i: int, rank: int) -> None:
-        tree, i = self.tree, i + self.size
-        tree[i] = rank
-        while i > 1:
-            i >>= 1
-            least = min(tree[2 * i], tree[2 * i + 1])
-            if tree[i] == least:
-                break
-            tree[i] = least
-
-    def merged(self, results: list[int]) -> list[int]:
-        """The symbols left when no neighbours can be merged; ``results`` has the symbol that each rank makes."""
-        tree, symbols, before, after = self.tree, self.symbols, self.before, self.after
-        while tree[1] < NO_MERGE:
-            i = 1
-            while i < self.size:
-                i = 2 * i + (tree[2 * i] > tree[2 * i + 1])
-            i -= self.size
-            gone = after[i]
-            symbols[i], symbols[gone] = results[tree[1]], -1
-            after[i] = after[gone]
-            if after[i] < len(symbols):
-                before[after[i]] = i
-            self._update(gone, NO_MERGE)
-            self._update(i, self._rank(i))
-            if before[i] >= 0:
-                self._update(before[i], self._rank(before[i]))
-        return [s for s in symbols if s >= 0]
+    n = len(symbols)
+    bits = max(0, n - 2).bit_length()
+    size, get = 1 << bits, ranks.get
+    tree = [NO_MERGE] * (2 * size)
+    for i in range(n - 1):
+        rank = get(symbols[i] << 32 | symbols[i + 1])
+        if rank is not None:
+            tree[size + i] = rank << bits | i
+    for i in range(size - 1, 0, -1):
+        left, right = tree[2 * i], tree[2 * i + 1]
+        tree[i] = left if left < right else right
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+    while tree[1] != NO_MERGE:
+        i = tree[1] & size - 1
+        gone = after[i]
+        symbols[i], symbols[gone] = results[tree[1] >> bits], -1
+        after[i] = following = after[gone]
+        if following < n:
+            before[following] = i
+        # The merged pair, the one after it, and the one before it have changed.
+        for leaf in (gone, i, before[i]):
+            if leaf < 0 or leaf >= size:
+                continue
+            other = after[leaf]
+            rank = get(symbols[leaf] << 32 | symbols[other]) if leaf != gone and other < n else None
+            node = size + leaf
+            least = tree[node] = NO_MERGE if rank is None else rank << bits | leaf
+            while node > 1:
+                beside = tree[node ^ 1]
+                node >>= 1
+                if beside < least:
+                    least = beside
+                if tree[node] == least:
+                    break
+                tree[node] = least
+    return [s for s in symbols if s >= 0]
 
 
 class WordCodec:
@@ -98,25 +93,41 @@ class WordCodec:
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         names = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.tokens = pa.array([names.get(i) for i in range(max(names) + 1)])
+        self.last = {t[:-len(self.word_end)]: i for t, i in self.ids.items() if len(t) == len(self.word_end) + 1 and t.endswith(self.word_end)}
         self.known: dict[str, list[int]] = {}
+        self.known_words: dict[str, list[int]] = {}
+
+    @staticmethod
+    def _remember(known: dict[str, list[int]], most: int, text: str, ids: list[int]) -> None:
+        if len(text) <= KNOWN_CHARS:
+            if len(known) >= most:
+                known.clear()
+            known[text] = ids
 
     def _word(self, word: str) -> list[int]:
-        symbols = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.word_end]]
-        return PairRanks(symbols, self.ranks).merged(self.results)
+        found = self.known_words.get(word)
+        if found is None:
+            symbols = [*map(self.ids.__getitem__, word[:-1]), self.last[word[-1]]]
+            found = merge_pairs(symbols, self.ranks, self.results)
+            self._remember(self.known_words, KNOWN_WORDS, word, found)
+        return found
 
     def _string(self, string: str) -> list[int]:
         """Ids of a string without white space; the vocabulary's marks stand for themselves."""
         out: list[int] = []
+        if string.isascii() and string.isprintable() and "'" not in string and "<" not in string:
+            # Nothing to normalise but case, and only letters, digits and signs to tell apart.
+            for word in PLAIN.findall(string.lower()):
+                out += self._word(word)
+            self._remember(self.known, KNOWN_STRINGS, string, out)
+            return out
         for part in self.marks.split(string):
             if part in self.special:
                 out.append(self.special[part])
             elif part:
                 for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
                     out += self._word(word)
-        if len(string) <= KNOWN_CHARS:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            self.known[string] = out
+        self._remember(self.known, KNOWN_STRINGS, string, out)
         return out
 
     def encode(self, text: str) -> np.ndarray:

@@ -53,7 +53,7 @@ def test_tree_merges_like_a_plain_search():
             if not found:
                 break
             want[found[1]:found[1] + 2] = [results[found[0]]]
-        assert pair_merges.PairRanks(symbols, ranks).merged(results) == want
+        assert pair_merges.merge_pairs(symbols, ranks, results) == want
 
 
 def test_repeated_and_null_ids_and_empty_tables(spark):
