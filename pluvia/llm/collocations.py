@@ -116,7 +116,7 @@ def phrases(ids: np.ndarray) -> np.ndarray:
 class PhraseCounter:
     """One task's tries, a trie for each language, over shared word ids."""
 
-    def __init__(self, limit: int, stream: int = 1 << 20, vocabulary_bytes: int = 1 << 26) -> None:
+    def __init__(self, limit: int, stream: int = 1 << 17, vocabulary_bytes: int = 1 << 26) -> None:
         self.limit, self.stream, self.vocabulary_bytes = limit, stream, vocabulary_bytes
         self.ids, self.tries, self.waiting, self.totals = WordIds(), {}, {}, Counter()
 
@@ -177,7 +177,7 @@ class PhraseCounter:
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(starts)), pa.array(part[starts].astype(np.int32)), runs], ["lang", "part", "run"])
 
 
-def phrase_counts(docs: DataFrame, limit: int = 1_000_000) -> DataFrame:
+def phrase_counts(docs: DataFrame, limit: int = 700_000) -> DataFrame:
     """(lang, phrase, n): how often each phrase of one to three words occurs in the texts of a language.
 
     Only A-Z are lower-cased. Phrases don't cross any of ``.,;:!?`` or a line break; overlaps count. The empty phrase
