@@ -176,9 +176,11 @@ def measures_by_slicer(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.measures_by_slicer(session.saved(_fact(spark, base_dir, *used), "measures_by_slicer"))
 
 
-def export_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """References between the exports that lead nowhere, counted per link."""
-    return link_audit.export_link_audit(load_sources(spark, base_dir))
+def export_link_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """References between the exports that lead nowhere, counted per link; their rows are written to ``out_dir``."""
+    src = load_sources(spark, base_dir)
+    link_audit.write_unmatched(src, out_dir or session.run_dir(spark, "export_link_audit"))
+    return link_audit.export_link_audit(src)
 
 
 def _place_days(spark: SparkSession, base_dir: str) -> DataFrame:

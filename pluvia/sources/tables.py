@@ -59,8 +59,10 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multiline: bool =
             if field.dataType.typeName() == "string":
                 cols.append(text.alias(field.name))
             elif field.dataType.typeName() in ("long", "integer"):
-                # '3.0' is not a valid long; go through double first.
-                cols.append(text.try_cast("double").try_cast(field.dataType).alias(field.name))
+                # '3.0' is a whole number too, but no valid long; '3.7' is none.
+                number = text.try_cast("double")
+                whole = F.when(number == F.floor(number), number).try_cast(field.dataType)
+                cols.append(F.coalesce(text.try_cast(field.dataType), whole).alias(field.name))
             else:
                 cols.append(text.try_cast(field.dataType).alias(field.name))
         else:
