@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,41 @@ CONTEXT = {
 }
 AGAINST = r"(?i)\b(?:example|sample|version|order|invoice|isbn|part no|serial)\b"
 WINDOW = 40
+# Texts are looked up in pieces of so many characters, and matches placed in groups of so many, to stay linear in both.
+PIECE = 256
+SPAN = "struct<start:int,end:int,match:string>"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The results of ``step(result before, item)`` for all items in turn.
+
+    An array is copied when it grows, so results gather in groups, which are joined at the end.
+    """
+
+    def groups(all_items: Column) -> Column:
+        def group(done: Column, i: Column) -> Column:
+            grown = F.aggregate(
+                F.slice(all_items, i * PIECE + 1, F.lit(PIECE)), F.array(F.element_at(F.element_at(done, -1), -1)),
+                lambda out, item: F.concat(out, F.array(step(F.element_at(out, -1), item))))
+            return F.concat(done, F.array(grown))
+
+        numbers = F.sequence(F.lit(0), F.floor(F.size(all_items) / PIECE).cast("int"))
+        return F.aggregate(numbers, F.array(F.array(first)), group, lambda done: F.flatten(
+            F.transform(F.slice(done, 2, F.size(done)), lambda g: F.slice(g, 2, PIECE))))
+
+    return _bound(items, groups)
+
+
+def _cut(pieces: Column, start: Column, length: Column) -> Column:
+    """``length`` characters, at most ``PIECE``, from ``start`` on of the text that was cut into ``pieces``."""
+    at = F.floor(start / PIECE).cast("int")
+    both = F.concat(F.coalesce(F.get(pieces, at), F.lit("")), F.coalesce(F.get(pieces, at + 1), F.lit("")))
+    return F.substring(both, start % PIECE + 1, length)
 
 
 def _digits(match: Column) -> Column:
@@ -82,50 +119,56 @@ def _confirmed(kind: str, m: Column) -> Column:
     return F.lit(True)
 
 
-def _whole_accounts(starts: Column) -> Column:
+def _whole_accounts(starts: Column, pieces: Column) -> Column:
     """The valid account numbers that begin at ``starts``; of overlapping ones the first counts."""
 
     def whole(s: Column) -> Column:
-        match = F.regexp_extract(F.substring(F.col("text"), s["start"] + 1, F.lit(2 * max(ACCOUNT_LENGTHS))), f"^{ACCOUNT}", 0)
+        match = F.regexp_extract(_cut(pieces, s["start"], F.lit(2 * max(ACCOUNT_LENGTHS))), f"^{ACCOUNT}", 0)
         return F.struct(s["start"].alias("start"), (s["start"] + F.length(match)).alias("end"), match.alias("match"))
 
-    def add(out: Column, s: Column) -> Column:
-        return F.when((F.size(out) == 0) | (F.element_at(out, -1)["end"] <= s["start"]), F.concat(out, F.array(s))).otherwise(out)
+    def free(last: Column, s: Column) -> Column:
+        # A number that overlaps the last one is passed over: it stands for that one's end, without a match.
+        passed = F.struct(last["start"].alias("start"), last["end"].alias("end"), F.lit("").alias("match"))
+        return F.when(s["start"] >= last["end"], s).otherwise(passed).cast(SPAN)
 
     valid = F.filter(F.transform(starts, whole), lambda s: _mod97(s["match"]))
-    return F.aggregate(valid, F.array().cast("array<struct<start:int,end:int,match:string>>"), add)
+    return F.filter(_running(valid, _no_span(), free), lambda s: s["match"] != "")
+
+
+def _no_span() -> Column:
+    return F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("match")).cast(SPAN)
 
 
 def _spans(kind: str) -> Column:
     """The confirmed spans of one kind: gaps between matches and the matches' lengths give the offsets."""
-    pattern = F.lit(PATTERNS[kind])
     text = F.col("text")
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, PATTERNS[kind], -1)
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("out"))
-
-    def place(acc: Column, pair: Column) -> Column:
-        begin = acc["end"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("end"), F.concat(acc["out"], F.array(span)).alias("out"))
 
-    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    placed = F.aggregate(pairs, start, place, lambda acc: acc["out"])
-    if kind == "iban":
-        placed = _whole_accounts(placed)
+    def place(last: Column, pair: Column) -> Column:
+        begin = last["end"] + F.length(pair["gap"])
+        return F.struct(begin.alias("start"), (begin + F.length(pair["match"])).alias("end"), pair["match"].alias("match")).cast(SPAN)
 
-    def scored(s: Column) -> Column:
+    def scored(pieces: Column, s: Column) -> Column:
         left = F.greatest(s["start"] - WINDOW, F.lit(0))
-        near = F.concat(F.substring(text, left + 1, s["start"] - left), F.lit(" "), F.substring(text, s["end"] + 1, F.lit(WINDOW)))
+        near = F.concat(_cut(pieces, left, s["start"] - left), F.lit(" "), _cut(pieces, s["end"], F.lit(WINDOW)))
         score = F.lit(BASE_SCORE[kind]) + F.when(near.rlike(CONTEXT[kind]), 0.3).otherwise(0.0) - F.when(near.rlike(AGAINST), 0.2).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                         F.round(F.least(F.lit(1.0), F.greatest(F.lit(0.0), score)), 2).alias("score"))
 
-    found = F.transform(F.filter(placed, lambda s: _confirmed(kind, s["match"])), scored)
+    def found(matches: Column) -> Column:
+        def among(pieces: Column) -> Column:
+            pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+            placed = _running(pairs, _no_span(), place)
+            if kind == "iban":
+                placed = _whole_accounts(placed, pieces)
+            return F.transform(F.filter(placed, lambda s: _confirmed(kind, s["match"])), lambda s: scored(pieces, s))
+
+        pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+        return F.when(F.size(matches) > 0, _bound(pieces, among)).otherwise(none)
+
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
     likely = text.contains(SIGNS[kind]) if kind in SIGNS else text.rlike("[0-9]")
-    return F.when(likely, found).otherwise(none)
+    return F.when(likely, _bound(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), found)).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, least_score: float = 0.5) -> DataFrame:

@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts and offsets of the personal data in every document."""
+    """Counts, offsets and scores of the personal data in every document."""
     found = personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
 
     def of(*kinds: str) -> Column:
@@ -55,6 +55,7 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE],
         _sha256(personal_data.span_text(of(*personal_data.BASE))).alias("base_sha256"),
         personal_data.span_text(F.col("spans")).alias("spans"),
+        F.col("spans.score").alias("scores"),
     )
 
 

@@ -75,3 +75,13 @@ def test_mask_replaces_spans(spark):
 
 def test_empty_table(spark):
     assert personal_data.find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_many_matches_in_one_text(spark):
+    # Invented addresses and numbers; more than one group of matches, with characters outside the basic plane between them.
+    accounts = "DE89370400440532013000 😀 GB82 WEST 1234 5698 7654 32, "
+    text = "".join(f"u{i}@mail.example.com 😀 10.0.{i % 300}.7 " for i in range(2000)) + accounts * 600
+    found = personal_data.find_personal_data(documents(spark, [text])).first().spans
+    assert [(s.kind, s.start, s.end) for s in found if s.kind in PLAIN] == expected(text)
+    assert {text[s.start:s.end] for s in found if s.kind == "iban"} == {accounts[:22], accounts[25:-2]}
+    assert sum(s.kind == "iban" for s in found) == 1200
