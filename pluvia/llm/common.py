@@ -40,6 +40,17 @@ def join_crowded(rows: DataFrame, table: DataFrame, keys: list[str], crowded: in
     return rows.join(F.broadcast(there), keys).unionByName(rows.join(common, keys, "left_anti").join(table, keys))
 
 
+def join_aggregated(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with a ``table`` that was just aggregated by the same ``keys``, the first one a whole number.
+
+    Adaptive execution splits a key that holds many rows only if both sides come straight from an exchange. Spark would
+    join right on the aggregate; the inverted first key is new to it, so the few rows of ``table`` move once more.
+    """
+    first, *rest = keys
+    inverted = F.bitwise_not(F.col(first))
+    return rows.withColumn("_inverted", inverted).join(table.withColumn("_inverted", inverted).drop(first), ["_inverted", *rest]).drop("_inverted")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """(doc_id, text) of ``docs``; a null text reads as the empty text."""
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))

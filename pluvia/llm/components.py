@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.llm.common import saved
+from pluvia.llm.common import join_aggregated, saved
 
 
 def _hooked(edges: DataFrame) -> DataFrame:
     """Point every node's neighbours above it at its least neighbour (or itself)."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return join_aggregated(both.where("b > a"), least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _flattened(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def _flattened(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = down.groupBy("a").agg(F.min("b").alias("m"))
     return (
-        down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        join_aggregated(down, least, ["a"]).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         .union(least.select("a", F.col("m").alias("b")))
         .distinct()
     )
@@ -31,7 +31,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     Alternates the two star contractions above until nothing changes; that takes a number of steps
     logarithmic in the number of nodes, never in the length of a chain. Every step is a partial aggregate and a
-    join, so a node with very many neighbours is never gathered in one task. Self-loops and repeated
+    join that can be split, so a node with very many neighbours needn't be gathered in one task. Self-loops and repeated
     edges are allowed; an edge with a null end is ignored.
     """
     loops = edges.where("a = b").select("a", "b")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.llm.common import digest
+from pluvia.llm.common import digest, join_aggregated
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -37,7 +37,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .where("n > 1").drop("n")
     )
     covered = (
-        windows.join(first, ["h1", "h2"])
+        join_aggregated(windows, first, ["h1", "h2"])
         .where(F.col("at") > F.col("first"))
         .groupBy(F.col("at.doc_id").alias("_id"), F.col("at._key").alias("_of")).agg(F.collect_set("at.pos").alias("_starts"))
     )
