@@ -68,8 +68,8 @@ def as_ptbr_text(df: DataFrame) -> DataFrame:
 def write_ptbr_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as Brazilian-style CSV under ``path`` (a new folder).
 
-    ``single_file`` is for tables of a fixed or small bounded size (the
-    dimensions), which a BI tool prefers as one file.
+    ``single_file`` is for tables of a fixed size (dates, categories, weather),
+    which a BI tool prefers as one file.
     """
     text = as_ptbr_text(df)
     first = text.columns[0]
@@ -143,7 +143,7 @@ def star_schema_csv_export(spark: SparkSession, fact: DataFrame, out_dir: str, e
         "dim_weather": star.dim_weather(spark),
     }
     for name, df in tables.items():
-        write_ptbr_csv(df, os.path.join(out_dir, f"{name}.csv"), single_file=(name != "fact_orders"))
+        write_ptbr_csv(df, os.path.join(out_dir, f"{name}.csv"), single_file=name in ("dim_date", "dim_category", "dim_weather"))
 
     summary = star.summary_kpis(persisted, exported_at)
     summary.coalesce(1).write.option("ignoreNullFields", False).json(os.path.join(out_dir, "summary.json"))
