@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvia.llm import (
-    collocations, decontamination, embedding_links, line_windows, pair_merges, personal_data, piece_tokens, simhash, spelling_variants,
-    substring_dedup, toxicity,
+    collocations, decontamination, embedding_links, line_windows, pair_merges, personal_data, piece_tokens, secret_scan, simhash,
+    spelling_variants, substring_dedup, toxicity,
 )
-from pluvia.llm.common import read_table
+from pluvia.llm.common import read_table, saved
 
 HELD_OUT = 1  # remainder of the id's checksum by 3 that is never learnt from
 REJECT_SCORE = 0.7
@@ -97,6 +97,19 @@ def piece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
         F.length("text").cast("long").alias("decoded_chars"), _sha256(F.col("text")).alias("decoded_sha256"))
 
 
+def secrets_in(docs: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """Every candidate in ``docs`` with its score and whether it counts as a secret.
+
+    The forest learns from the candidates of two thirds of the documents, as several signs label them, and from
+    ``examples`` (value, before, after, is_secret) of further kinds, if there are any.
+    """
+    found = saved(secret_scan.find_candidates(docs), "secret_candidates")
+    labelled = secret_scan.labelled_by_signs(found.where(~held_out()))
+    if examples is not None:
+        labelled = labelled.unionByName(examples)
+    return secret_scan.scan_secrets(found, labelled, secret_scan.frequent_words(docs)).drop("value", "before", "after")
+
+
 def word_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-level byte-pair ids of every document, as digests of the ids and of the text decoded from them."""
     vocabulary = pair_merges.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
