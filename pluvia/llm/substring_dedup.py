@@ -5,7 +5,8 @@ Sorting every suffix of a corpus would move it many times over. Here only string
 and grams that occur once are dropped before any text moves. In a task the strings of a gram are ordered as in
 deep-shallow suffix sorting: by their first words with multikey sorting, and where long common prefixes
 remain, with blind tries that keep only the place and byte of each branch. A gram found so often that one task
-can't hold its rows is dealt out further, by the strings themselves.
+can't hold its rows is sorted in blocks first; the strings that differ within a block are then dealt out by all their bytes
+and sorted with everything else. Hashes only decide where strings meet, never whether they are equal.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.llm.common import batches_by_key, digest, texts
+from pluvia.llm.common import batches_by_key, texts
 
 GRAM = 24
 SHALLOW = 16
 ROWS = 50_000
 CROWD = 50_000  # the texts around a gram on more rows than this never meet in one task
+ROW = "gram long, doc_id long, at int, n int, place int, text binary"  # strings around a gram; without text, n bytes known to repeat
+SPAN = "doc_id long, start int, end int"
 MIX = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -99,8 +103,11 @@ def repeated(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: i
     return out
 
 
-def repeats_in(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, from, to): for rows in corpus order by gram, the bytes covered by strings that started earlier."""
+def repeats_in(rows: pa.Table, length: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes covered by strings that started earlier, for rows in corpus order by gram; then every other string.
+
+    Those are given by their doc_id and start, and their places in the last array, which holds their bytes.
+    """
     gram, at, n, place = (rows.column(c).to_numpy() for c in ("gram", "at", "n", "place"))
     whole, kept, seen, last = [], [], set(), None
     for i, (g, p, text) in enumerate(zip(gram.tolist(), place.tolist(), rows.column("text").to_pylist())):
@@ -125,41 +132,39 @@ def repeats_in(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.
     order = np.argsort(group, kind="stable")
     found = np.zeros(len(row), bool)
     found[order] = repeated(data, (starts_at[row] + step)[order], group[order], length)
+    left, left_step = row[~found], step[~found]
     row, step = row[found], step[found]
     rows_hit, first = np.unique(row, return_index=True)
     last_step = step[np.append(first[1:], len(row)) - 1] if len(row) else step
     hit = index[rows_hit]
-    return (
-        np.concatenate([whole, hit]),
-        np.concatenate([at[whole], at[hit] + step[first]]),
-        np.concatenate([at[whole] + n[whole] - 1, at[hit] + last_step]) + length,
-    )
-
-
-def crowded_repeats(rows: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, end) of the strings in ``rows`` that started earlier, by aggregates and joins only.
-
-    Rows with equal surroundings are folded into the first of them, as tasks do before any exchange; only the
-    strings of what is left are compared one by one.
-    """
-    earliest = F.min(F.struct("doc_id", "at")).alias("first")
-    later = F.struct("doc_id", "at") > F.col("first")
-    same = ["gram", "place", "text"]
-    firsts = rows.groupBy(*same).agg(earliest)
-    strings = firsts.select(
-        F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("from"),
-        F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.octet_length("text") - length),
-            lambda i: digest(F.substring(F.col("text"), i + 1, F.lit(length))),
-        )).alias("step", "h"),
-    ).select("doc_id", (F.col("from") + F.col("step")).alias("at"), "h.h1", "h.h2")
-    repeats = strings.groupBy("h1", "h2").agg(earliest, F.count("*").alias("n")).where("n > 1")
-    return (
-        rows.join(firsts, same).where(later)
-        .select("doc_id", F.col("at").alias("start"), (F.col("at") + F.octet_length("text")).alias("end"))
-        .union(strings.join(repeats, ["h1", "h2"]).where(later)
-               .select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
-    )
+    doc_id = rows.column("doc_id").to_numpy()
+    spans = pa.RecordBatch.from_arrays([
+        pa.array(doc_id[np.concatenate([whole, hit])]),
+        pa.array(np.concatenate([at[whole], at[hit] + step[first]]).astype(np.int32)),
+        pa.array((np.concatenate([at[whole] + n[whole] - 1, at[hit] + last_step]) + length).astype(np.int32)),
+    ], ["doc_id", "start", "end"])
+    return spans, doc_id[index][left], at[index][left] + left_step, starts_at[left] + left_step, data
+
+
+def dealt_out(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """A block of rows of common grams as known repeats, and as one row for each other string, whose gram is a hash of all its bytes."""
+    spans, doc_id, at, place, data = repeats_in(rows.sort_by([(c, "ascending") for c in ("gram", "doc_id", "at")]), length)
+    names = ["gram", "doc_id", "at", "n", "place", "text"]
+    zeros = pa.array(np.zeros(len(spans), np.int32))
+    yield pa.RecordBatch.from_arrays(
+        [spans["doc_id"], spans["doc_id"], spans["start"], pc.subtract(spans["end"], spans["start"]), zeros, pa.nulls(len(spans), pa.binary())], names)
+    words, strings = _words(data), np.lib.stride_tricks.sliding_window_view(data, length)
+    for i in range(0, len(place), ROWS):
+        part = place[i:i + ROWS]
+        h = np.zeros(len(part), np.uint64)
+        for depth in [*range(0, length - 8, 8), length - 8]:
+            h = (h ^ words[part + depth]) * MIX[0]
+            h ^= h >> np.uint64(32)
+        ends = np.arange(len(part) + 1, dtype=np.int32) * length
+        text = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(strings[part].tobytes())])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(h.view(np.int64)), pa.array(doc_id[i:i + ROWS]), pa.array(at[i:i + ROWS].astype(np.int32)),
+             pa.array(np.ones(len(part), np.int32)), pa.array(np.zeros(len(part), np.int32)), text], names)
 
 
 def by_document(docs: DataFrame) -> DataFrame:
@@ -187,7 +192,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
     input, not on what is left. ``kept`` holds the remaining bytes (binary, as a cut may split a character) and
     n_spans the number of removed runs. Texts shorter than ``length`` stay whole. Rows that agree in doc_id and text
     count as one and get the same result; different texts of one doc_id follow each other in their own order, and rows
-    with a null doc_id come after all others. Other columns are ignored. Grams on more than ``crowd`` rows go through ``crowded_repeats``, with the same result.
+    with a null doc_id come after all others. Other columns are ignored. Grams on more than ``crowd`` rows
+    go through ``dealt_out`` first, with the same result.
     """
     # One exchange of the texts by doc_id serves all passes over them.
     bodies = by_document(docs)
@@ -220,12 +226,23 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
                      pa.array([data[a:a + k + length - 1] for a, k in zip(at.tolist(), n.tolist())], pa.binary())],
                     ["gram", "doc_id", "at", "n", "place", "text"])
 
+    def surround_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in surround(batches):
+            for i in range(0, batch.num_rows, ROWS):
+                held.append(batch.slice(i, ROWS))
+                rows += held[-1].num_rows
+                if rows >= ROWS:
+                    yield from dealt_out(pa.Table.from_batches(held), length)
+                    held, rows = [], 0
+        if held:
+            yield from dealt_out(pa.Table.from_batches(held), length)
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches_by_key(batches, "gram", ROWS):
-            row, start, end = repeats_in(table, length)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(table.column("doc_id").to_numpy()[row]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                ["doc_id", "start", "end"])
+            known = table.filter(pc.is_null(table["text"]))
+            yield from known.select(["doc_id", "at"]).append_column("end", pc.add(known["at"], known["n"])).rename_columns(["doc_id", "start", "end"]).to_batches()
+            yield repeats_in(table.filter(pc.is_valid(table["text"])), length)[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,16 +280,14 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
         .groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
     )
 
-    def placed(which: Callable[[Column], Column]) -> DataFrame:
+    def placed(which: Callable[[Column], Column], place: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
         chosen = marks.withColumn("marks", F.filter("marks", which)).where(F.size("marks") > 0)
-        return bodies.join(chosen, "doc_id").mapInArrow(
-            surround, "gram long, doc_id long, at int, n int, place int, text binary")
+        return bodies.join(chosen, "doc_id").mapInArrow(place, ROW)
 
     spans = (
-        placed(lambda m: ~m["crowded"])
+        placed(lambda m: ~m["crowded"], surround).union(placed(lambda m: m["crowded"], surround_common))
         .repartition("gram").sortWithinPartitions("gram", "doc_id", "at")
-        .mapInArrow(sort, "doc_id long, start int, end int")
-        .union(crowded_repeats(placed(lambda m: m["crowded"]), length))
+        .mapInArrow(sort, SPAN)
         .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
     return (
