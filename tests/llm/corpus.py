@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -17,8 +18,12 @@ def documents(spark, texts, **extra):
     return df.select("*", *[F.lit(v).alias(k) for k, v in extra.items()])
 
 
+def given_folder(scale="sf0.001"):
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def given_documents(spark, scale="sf0.001"):
-    return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "documents.parquet"))
+    return spark.read.parquet(os.path.join(given_folder(scale), "documents.parquet"))
 
 
 def invented_texts(seed: int, n: int, words: int = 60) -> list[str]:
@@ -42,3 +47,7 @@ def invented_texts(seed: int, n: int, words: int = 60) -> list[str]:
                 parts.insert(r.randrange(len(parts) + 1), r.choice(shared))
             out.append(r.choice(["\n", " "]).join(parts))
     return out
+
+
+def sha256(data: str | bytes) -> str:
+    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from llm.corpus import documents, invented_texts
-from pluvia.llm import decontamination
+from llm.corpus import documents, given_documents, given_folder, invented_texts, sha256
+from pluvia.llm import decontamination, queries
 
 
 def words(text):
@@ -55,3 +55,14 @@ def test_rows_of_one_id_are_judged_apart(spark):
     # The item of one word condemns nothing.
     kept = sorted((x.doc_id or 0, x.text) for x in decontamination.drop_contaminated(docs, benchmark).collect())
     assert kept == [(0, "quite clean"), (1, "clean text"), (2, "clean text"), (2, "clean text")]
+
+
+def test_counts_and_digest_of_a_whole_table(spark):
+    texts = {r.doc_id: r.text for r in given_documents(spark).collect()}
+    items = {r.item_id: r.text for r in spark.read.parquet(f"{given_folder()}/benchmark.parquet").collect()}
+    got = queries.benchmark_leaks(spark, given_folder()).collect()
+    assert sorted(r.doc_id for r in got) == sorted(texts)
+    for r in got:
+        n_words, n_hit, found = expected(texts[r.doc_id], items)
+        assert (r.n_words, r.n_hit, r.n_items, r.contaminated) == (n_words, n_hit, len(found), n_hit > 0)
+        assert r.items_sha256 == sha256(",".join(found))

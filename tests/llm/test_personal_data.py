@@ -4,8 +4,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from llm.corpus import documents, given_documents, invented_texts
-from pluvia.llm import personal_data
+from llm.corpus import documents, given_documents, given_folder, invented_texts, sha256
+from pluvia.llm import personal_data, queries
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -85,3 +85,14 @@ def test_many_matches_in_one_text(spark):
     assert [(s.kind, s.start, s.end) for s in found if s.kind in PLAIN] == expected(text)
     assert {text[s.start:s.end] for s in found if s.kind == "iban"} == {accounts[:22], accounts[25:-2]}
     assert sum(s.kind == "iban" for s in found) == 1200
+
+
+def test_counts_and_digest_of_a_whole_table(spark):
+    texts = {r.doc_id: r.text for r in given_documents(spark).collect()}
+    got = queries.personal_data_spans(spark, given_folder()).collect()
+    assert sorted(r.doc_id for r in got) == sorted(texts)
+    for r in got:
+        spans = expected(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for k, _, _ in spans) for kind in PLAIN]
+        assert r.base_sha256 == sha256(",".join(f"{k}:{start}:{end}" for k, start, end in spans))
+        assert {f"{k}:{start}:{end}" for k, start, end in spans} <= set(r.spans.split(",")) | {""}

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from llm.corpus import documents, given_documents, invented_texts
-from pluvia.llm import substring_dedup
+from llm.corpus import documents, given_documents, given_folder, invented_texts, sha256
+from pluvia.llm import queries, substring_dedup
 
 
 def expected(texts, length):
@@ -75,3 +75,9 @@ def test_repeated_and_null_ids(spark, crowd):
     got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), crowd=crowd).collect()
     want = [(1, a), (1, a), (2, "|"), (3, "0" + b), (3, "1"), (0, c), (0, c), (0, ""), (0, "")]
     assert sorted((x.doc_id or 0, bytes(x.kept).decode()) for x in got) == sorted(want)
+
+
+def test_digest_of_a_whole_table(spark):
+    want = expected({r.doc_id: r.text for r in given_documents(spark).collect()}, 100)
+    got = queries.repeated_string_removal(spark, given_folder()).collect()
+    assert {r.doc_id: (r.kept_sha256, r.n_spans) for r in got} == {i: (sha256(kept), runs) for i, (kept, runs) in want.items()}
