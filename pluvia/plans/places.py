@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from functools import reduce
 
@@ -71,36 +70,86 @@ def distance_km(a_lat: Column, a_lon: Column, b_lat: Column, b_lon: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
+def _cell(lat: Column, lon: Column, columns: Column) -> tuple[Column, Column]:
+    """Row and column of a point if the globe is cut into ``columns`` cells around the equator."""
+    return F.floor((lat + 90) * columns / 360), F.pmod(F.floor((lon + 180) * columns / 360), columns)
+
+
+def _cells_around(lat: Column, lon: Column, columns: Column) -> Column:
+    """The point's own cell and the eight around it, as an array of (y, x)."""
+    y, x = _cell(lat, lon, columns)
+    return F.array(*[F.struct((y + i).alias("y"), F.pmod(x + j, columns).alias("x")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+
+
+def _edge_km(lat: Column, columns: Column) -> Column:
+    """No point beyond the cells around is nearer than this: the next meridian but one cell away."""
+    return EARTH_KM * F.asin(F.cos(F.radians(lat)) * F.sin(F.radians(360 / columns)))
+
+
+def nearest_places(points: DataFrame, places: DataFrame, size: int = 8) -> DataFrame:
+    """(lat, lon, cities, reach): up to ``size`` of ``places`` (city, lat, lon) nearest to each of ``points`` (lat, lon).
+
+    No other place is nearer than ``reach``, the distance of the last one in km. Each point looks into the smallest cells
+    that have enough places around it, so dense regions don't compare everything with everything. Points far from
+    all places are left out.
+    """
+    widths = [4096, 1024, 256, 64, 16]
+    columns, at = F.col("columns"), (F.col("lat"), F.col("lon"))
+    first = Window.partitionBy("lat", "lon").orderBy("city")
+    named = places.select("city", "lat", "lon").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= size).drop("n")
+    y, x = _cell(*at, columns)
+    there = named.withColumn("columns", F.explode(F.lit(widths))).select(
+        "columns", y.alias("y"), x.alias("x"), F.struct("city", "lat", "lon").alias("place"))
+    around = points.select("lat", "lon").distinct().withColumn("columns", F.explode(F.lit(widths))).select(
+        "lat", "lon", "columns", F.inline(_cells_around(*at, columns)))
+    held = around.join(there.groupBy("columns", "y", "x").count(), ["columns", "y", "x"]).groupBy("lat", "lon", "columns").agg(F.sum("count").alias("n"))
+    fitting = held.groupBy("lat", "lon").agg(F.coalesce(F.max(F.when(F.col("n") >= 4 * size, columns)), F.lit(widths[-1])).alias("columns"))
+    km = distance_km(*at, F.col("place.lat"), F.col("place.lon"))
+    near = around.join(fitting, ["lat", "lon", "columns"]).join(there, ["columns", "y", "x"]).withColumn("km", km).where(F.col("km") < _edge_km(F.col("lat"), columns))
+    ranked = near.withColumn("n", F.row_number().over(Window.partitionBy("lat", "lon").orderBy("km", "place.city"))).where(F.col("n") <= size)
+    return ranked.groupBy("lat", "lon").agg(F.collect_list("place.city").alias("cities"), F.max("km").alias("reach"))
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    """The nearest ``lender`` of each wanted row; at equal distances the row's own city, then the smallest name."""
+    rank = F.struct("km", (F.col("lender.city") != F.col("customer_city")).alias("other"), F.col("lender.city").alias("name"))
+    return pairs.groupBy("customer_city", "date", "lat", "lon").agg(F.min_by(F.struct("km", "lender"), rank).alias("best"))
+
+
 def nearest_lender(wanted: DataFrame, lenders: DataFrame, columns: int = 256) -> DataFrame:
     """The nearest of ``lenders`` (city, date, lat, lon, ...) for each row of ``wanted`` (customer_city, date, lat, lon).
 
-    Adds the lender as ``lender`` and its distance as ``km``. The globe is cut into cells, ``columns`` around the equator; a
-    point compares with the cells around its own. What they hold is final if it is nearer than their edge; the other
-    points go on with cells four times as wide, and last with the whole date. At equal distances the point's own city comes first,
-    then the smallest name. Points on a date without any lender are left out.
+    Adds the lender as ``lender`` and its distance as ``km``. The cities nearest to each place are found once for all dates,
+    and the first of them that lends on the date is the answer. Only rows for which none of them does search the date's own
+    lenders: the globe is cut into cells, ``columns`` around the equator; a point compares with the cells around its own. What
+    they hold is final if it is nearer than their edge; the other points go on with cells four times as wide, and last with the
+    whole date. At equal distances the point's own city comes first, then the smallest name. Points on a date without any
+    lender are left out.
     """
-    done, rest = [], session.saved(wanted.select("customer_city", "date", "lat", "lon").distinct(), "nearest_lender")
+    keys = ["customer_city", "date", "lat", "lon"]
+    km = distance_km(F.col("lat"), F.col("lon"), F.col("lender.lat"), F.col("lender.lon"))
+    rest = session.saved(wanted.select(*keys).distinct(), "nearest_lender")
+    near = session.saved(nearest_places(rest, lenders), "nearest_places")
+    asked = rest.join(near, ["lat", "lon"]).select(*keys, "reach", F.explode(F.array_distinct(F.array_append("cities", F.col("customer_city")))).alias("city"))
+    offers = asked.join(lenders.select("city", "date", F.struct("*").alias("lender")), ["city", "date"]).withColumn("km", km)
+    found = session.saved(rest.join(_best(offers.where("km <= reach")), keys, "left"), "nearest_lender")
+    done = [found.where("best is not null").select(*keys, "best.km", "best.lender")]
+    # Dates are few, whatever the number of cities.
+    rest = session.saved(found.where("best is null").drop("best").join(F.broadcast(lenders.select("date").distinct()), "date", "left_semi"), "nearest_lender")
+    if rest.isEmpty():
+        return done[0]
+    lenders = lenders.join(F.broadcast(rest.select("date").distinct()), "date", "left_semi").select(*lenders.columns)
     while True:
-        width = 360 / columns
-        row, column = lambda lat: F.floor((F.col(lat) + 90) / width), lambda lon: F.floor((F.col(lon) + 180) / width)
-        near, edge = F.lit(0), F.lit(None).cast("double")
-        around = F.array(F.struct(F.lit(0).alias("y"), F.lit(0).alias("x")))
         if columns > 4:
-            around = F.array(*[F.struct((row("lat") + i).alias("y"), F.pmod(column("lon") + j, F.lit(columns)).alias("x")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-            # No point beyond the cells around is nearer than the next meridian but one cell away.
-            edge = EARTH_KM * F.asin(F.cos(F.radians("lat")) * math.sin(math.radians(width)))
-            cell = [row("lat").alias("y"), F.pmod(column("lon"), F.lit(columns)).alias("x")]
+            around, edge = _cells_around(F.col("lat"), F.col("lon"), F.lit(columns)), _edge_km(F.col("lat"), F.lit(columns))
+            y, x = _cell(F.col("lat"), F.col("lon"), F.lit(columns))
         else:
-            cell = [near.alias("y"), near.alias("x")]
-        points = rest.select("*", F.inline(around))
-        there = lenders.select(F.struct("*").alias("lender"), "date", *cell)
-        km = distance_km(F.col("lat"), F.col("lon"), F.col("lender.lat"), F.col("lender.lon"))
-        rank = F.struct("km", (F.col("lender.city") != F.col("customer_city")).alias("other"), F.col("lender.city").alias("name"))
-        best = points.join(there, ["date", "y", "x"]).withColumn("km", km).groupBy("customer_city", "date", "lat", "lon").agg(
-            F.min_by(F.struct("km", "lender"), rank).alias("best"))
-        found = session.saved(rest.join(best, ["customer_city", "date", "lat", "lon"], "left"), "nearest_lender")
+            around, y, x = F.array(F.struct(F.lit(0).alias("y"), F.lit(0).alias("x"))), F.lit(0), F.lit(0)
+        there = lenders.select(F.struct("*").alias("lender"), "date", y.alias("y"), x.alias("x"))
+        pairs = rest.select("*", F.inline(around)).join(there, ["date", "y", "x"]).withColumn("km", km)
+        found = session.saved(rest.join(_best(pairs), keys, "left"), "nearest_lender")
         final = F.coalesce(F.col("best.km") < edge, F.lit(False)) if columns > 4 else F.col("best").isNotNull()
-        done.append(found.where(final).select("customer_city", "date", "lat", "lon", "best.km", "best.lender"))
+        done.append(found.where(final).select(*keys, "best.km", "best.lender"))
         if columns <= 4:
             return reduce(DataFrame.union, done)
         rest, columns = found.where(~final).drop("best"), columns // 4

@@ -82,6 +82,29 @@ def test_nearest_point_on_the_whole_globe(spark):
         assert got[name].km == pytest.approx(min(km(at, lender[2:]) for lender in lenders), abs=1e-6)
 
 
+def test_nearest_city_compares_few_lenders_in_dense_regions(spark, monkeypatch):
+    r = random.Random(7)
+    days = [dt.date(2020, 1, d) for d in (1, 2, 3)]
+    # Made-up places: a dense region, thirty names at one spot, and one place far away.
+    spots = [(f"l{i:03}", r.uniform(-20, -19), r.uniform(-45, -44)) for i in range(400)] + [(f"s{i:02}", -19.5, -44.5) for i in range(30)] + [("far", 10.0, 20.0)]
+    lenders = [(city, day, lat, lon) for city, lat, lon in spots for day in days[:2] if day == days[0] or lon > -44.2]  # on the second day most of the region has none
+    wanted = [(f"w{i}", day, lat, lon) for i, (lat, lon) in enumerate([(r.uniform(-20, -19), r.uniform(-45, -44)) for _ in range(100)] + [(-19.5, -44.5)]) for day in days]
+    wanted += [("s20", days[0], -19.5, -44.5), ("l001", days[0], -19.5, -44.5)]
+    compared, best = [], places._best
+    monkeypatch.setattr(places, "_best", lambda pairs: compared.append(pairs.count()) or best(pairs))
+    search = lambda rows: {(x.customer_city, x.date): x for x in places.nearest_lender(
+        spark.createDataFrame(rows, "customer_city string, date date, lat double, lon double"),
+        spark.createDataFrame(lenders, "city string, date date, lat double, lon double")).collect()}
+    first_day = [w for w in wanted if w[1] == days[0]]
+    assert len(search(first_day)) == len(first_day) and sum(compared) <= 9 * len(first_day)
+    got = search(wanted)
+    assert len(got) == len([w for w in wanted if w[1] != days[2]])
+    km = lambda a, b: 2 * 6371 * math.asin(math.sqrt(math.sin(math.radians(b[0] - a[0]) / 2) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2))
+    for (city, day), x in got.items():
+        near = min((round(km((x.lat, x.lon), at), 9), name != city, name) for name, on, *at in lenders if on == day)
+        assert (x.lender.city, x.km) == (near[2], pytest.approx(near[0], abs=1e-6))
+
+
 def test_rain_under_way_over_gaps(spark):
     d = lambda n: dt.date(2020, 1, n)
     rain = {1: 0.1, 2: 0.2, 3: None, 6: 5.5, 7: 1.0}
