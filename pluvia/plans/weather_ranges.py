@@ -42,12 +42,13 @@ def refresh_range(spark: SparkSession, src: Sources, coords: DataFrame, days: Da
     replaced; a day that ``days`` lacks is asked for in the next run.
     """
     cached = caches.read_weather_cache(spark, layout.weather)
-    gaps = missing_stretches(geocoded_order_cities(src, coords), cached, order_plans.purchase_date_bounds(src))
+    cities = session.saved(geocoded_order_cities(src, coords).select("customer_city"), "weather_range_cities")
+    gaps = missing_stretches(cities, cached, order_plans.purchase_date_bounds(src))
     asked = gaps.select("customer_city", F.date_format("first_day", "yyyy-MM-dd").alias("start_date"), F.date_format("last_day", "yyyy-MM-dd").alias("end_date"))
     path = layout.requests("weather_range")
     asked.write.parquet(path)
     asked = spark.read.parquet(path)
-    new = days.join(asked, "customer_city").where(F.col("date").between(F.to_date("start_date"), F.to_date("end_date")))
+    new = session.saved(days.join(asked, "customer_city").where(F.col("date").between(F.to_date("start_date"), F.to_date("end_date"))), "weather_days_new")
     added = session.saved(new.groupBy("customer_city", "start_date", "end_date").agg(F.count("*").alias("days_added")), "weather_days_added")
     caches.append_weather_days(spark, layout.weather, new.drop("start_date", "end_date"))
     return asked.join(added, ["customer_city", "start_date", "end_date"], "left").select(

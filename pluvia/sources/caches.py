@@ -5,6 +5,9 @@
 * The daily weather cache is an append-only Parquet table partitioned by
   ``customer_city`` (one partition per city), so a run reads only the cities
   it needs and a new city is a new partition.
+* Single days added to it stand in a table beside it, ordered by city but not
+  partitioned: each run adds days to every city, and a file for each city and
+  run would soon be most of the work.  Reading the cache reads both.
 * The coordinate cache can also be exchanged as one JSON object keyed by
   city, the form other tools keep it in.
 
@@ -14,6 +17,8 @@ existing cache before the write, so an existing entry is never replaced.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,11 +110,17 @@ def write_coord_cache_file(spark: SparkSession, coords: DataFrame, path: str) ->
 # --- daily weather cache -------------------------------------------------------------
 
 
+def _days_path(path: str) -> str:
+    return f"{path.rstrip('/')}_days"
+
+
 def read_weather_cache(spark: SparkSession, path: str) -> DataFrame:
-    """The persisted daily weather cache; a missing table is an empty cache."""
-    if not path_exists(spark, path):
-        return _empty(spark, schemas.WEATHER_CACHE)
-    return spark.read.schema(schemas.WEATHER_CACHE).parquet(path).select(*schemas.WEATHER_CACHE.fieldNames())
+    """The persisted daily weather cache, with the days added singly; a missing table is an empty cache."""
+    parts = [
+        spark.read.schema(schemas.WEATHER_CACHE).parquet(p).select(*schemas.WEATHER_CACHE.fieldNames())
+        for p in (path, _days_path(path)) if path_exists(spark, p)
+    ]
+    return reduce(DataFrame.union, parts) if parts else _empty(spark, schemas.WEATHER_CACHE)
 
 
 def append_weather_cache(spark: SparkSession, path: str, days: DataFrame) -> None:
@@ -120,10 +131,13 @@ def append_weather_cache(spark: SparkSession, path: str, days: DataFrame) -> Non
 
 
 def append_weather_days(spark: SparkSession, path: str, days: DataFrame) -> None:
-    """Append the days that the cache does not hold yet, also for cities it knows, one partition per city."""
+    """Append the days that the cache does not hold yet, also for cities it knows.
+
+    They are written in the order of their cities, so that a reader of few cities skips most of a file.
+    """
     cached = read_weather_cache(spark, path).select("customer_city", "date")
     new = days.select(*schemas.WEATHER_CACHE.fieldNames()).join(cached, ["customer_city", "date"], "left_anti")
-    new.repartition("customer_city").write.mode("append").partitionBy("customer_city").parquet(path)
+    new.repartition("customer_city").sortWithinPartitions("customer_city", "date").write.mode("append").parquet(_days_path(path))
 
 
 def import_coord_cache_file(spark: SparkSession, path: str, out_path: str) -> DataFrame:

@@ -75,3 +75,17 @@ def test_stretches_around_cached_days(spark):
     bounds = spark.createDataFrame([(d(1), d(7))], "first_date date, last_date date")
     got = weather_ranges.missing_stretches(cities, cached, bounds).collect()
     assert sorted(map(tuple, got)) == [("a", d(2), d(3)), ("a", d(6), d(7)), ("b", d(1), d(7))]
+
+
+def test_added_days_need_no_file_for_each_city(spark, scratch):
+    path = f"{scratch}/weather_cache"
+    names = caches.schemas.WEATHER_CACHE.fieldNames()
+    row = lambda city, day, rain: tuple({"customer_city": city, "date": dt.date(2020, 1, day), "rain_mm": rain}.get(c) for c in names)
+    days = lambda rows: spark.createDataFrame(rows, caches.schemas.WEATHER_CACHE)
+    caches.append_weather_cache(spark, path, days([row("c0", 1, 0.5)]))
+    for day in (1, 2):
+        caches.append_weather_days(spark, path, days([row(f"c{i}", d, 2.0) for i in range(60) for d in range(1, day + 1)]))
+    got = {(r.customer_city, r.date.day): r.rain_mm for r in caches.read_weather_cache(spark, path).collect()}
+    assert got == {(f"c{i}", d): 0.5 if (i, d) == (0, 1) else 2.0 for i in range(60) for d in (1, 2)}, "cached days are never replaced"
+    assert caches.read_weather_cache(spark, path).count() == 120
+    assert len(glob.glob(f"{scratch}/**/*.parquet", recursive=True)) < 20
